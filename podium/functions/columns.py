@@ -15,7 +15,8 @@ LEVEL_SEPARATOR = " - "
 LEVEL_WIDTH = 5
 # Text accepted as a record timestamp: ISO 8601 date and time with a 'T', an
 # optional fraction and a 'Z' or +HH:MM / -HH:MM zone.
-ISO_TIMESTAMP_PATTERN = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?"
+ISO_TIMESTAMP_PATTERN = (r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+                         r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
                          r"(Z|[+-]\d{2}:\d{2})$")
 
 
