@@ -50,7 +50,7 @@ def usable_records(record_feed: DataFrame) -> DataFrame:
                     "fetched_at"))
 
 
-def _precedence() -> F.Column:
+def precedence() -> F.Column:
     """Sort key whose smallest value is the row that wins for a (map, account).
 
     Latest fetch first, then the faster time, then the larger medal (missing
@@ -77,7 +77,7 @@ def merge_current(rows: DataFrame) -> DataFrame:
     """
     payload = F.struct("record_time", "record_medal", "set_at_text", "fetched_at")
     best = (rows.groupBy("map_id", "account_id")
-            .agg(F.min_by(payload, _precedence()).alias("best")))
+            .agg(F.min_by(payload, precedence()).alias("best")))
     return best.select("map_id", "account_id", "best.record_time", "best.record_medal",
                        "best.set_at_text", "best.fetched_at")
 

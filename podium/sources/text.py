@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from podium import schemas
 
 # CSV options that make values round-trip exactly: doubled quotes, no trimming,
@@ -20,6 +22,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "mode": "FAILFAST",
 }
 
@@ -75,13 +78,13 @@ def scan_map_info(spark: SparkSession, path: str) -> DataFrame:
 def scan_favorites(spark: SparkSession, path: str, page_size: int = 1000) -> DataFrame:
     """Unnest landed favorite-map pages with their authors.
 
-    Each page is landed as its own file whose name ends in its page number
-    (``...-<page>.json``), one ``{"mapList": [...]}`` document per file, so
-    ``list_pos = page_size * page + index within the page``.
+    Pages are landed one folder per page, ``<path>/page=<n>/``, each holding
+    ``{"mapList": [...]}`` documents; ``list_pos = page_size * n + index``
+    within the page.
     """
-    doc = spark.read.schema(schemas.FAVORITES_PAGE).json(path)
-    page = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)\.json$", 1).cast("long")
-    return (doc.select(page.alias("page"), F.posexplode("mapList").alias("i", "m"))
+    schema = StructType(list(schemas.FAVORITES_PAGE.fields) + [StructField("page", LongType())])
+    doc = spark.read.schema(schema).json(path)
+    return (doc.select("page", F.posexplode("mapList").alias("i", "m"))
             .select((F.col("page") * page_size + F.col("i")).alias("list_pos"),
                     "m.name", "m.mapId", "m.uid", "m.author"))
 
