@@ -310,3 +310,32 @@ def league_run(spark: SparkSession, base: str) -> DataFrame:
     tables = league_tables(spark, read_inputs(spark, base), run_dir(spark, "league"))
     return tables.map_records.select(*_RECORD_COLUMNS)
 
+
+
+# Sinks -------------------------------------------------------------------
+
+def sink_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The map summary stored as headed CSV (twice, to show replacement) and read back."""
+    from podium.sinks.files import read_csv_table
+    from podium.sinks.files import sink_csv as write_csv
+    path = f"{run_dir(spark, 'sink_csv')}/map_stats"
+    table = map_stats(spark, base)
+    write_csv(table, path)
+    write_csv(table, path)
+    return read_csv_table(spark, path, schemas.MAP_STATS)
+
+
+def sink_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshots of the scored records and the map summary under a run label, counted back."""
+    import datetime as dt
+
+    from podium.sinks.files import run_label, snapshot_counts
+    from podium.sinks.files import sink_snapshot as write_snapshot
+    inputs, players, catalog, _, scored = _scored(spark, base)
+    root = f"{run_dir(spark, 'sink_snapshot')}/archive"
+    label = run_label(spark, dt.datetime.now(dt.timezone.utc))
+    write_snapshot({"map_records": scored.select(*_RECORD_COLUMNS),
+                    "map_stats": stats.map_stats(scored, catalog).select(*schemas.MAP_STATS.names)},
+                   root, label)
+    return snapshot_counts(spark, root, {"map_records": schemas.MAP_RECORDS,
+                                         "map_stats": schemas.MAP_STATS})
