@@ -31,16 +31,53 @@ def _players(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, base: str, options: LeagueOptions = LeagueOptions()):
+    """Inputs plus the stored player table and catalog of a fresh run folder.
+
+    Both are read by several branches of the later plans; storing them once
+    keeps those branches from rebuilding them from the raw tables.
+    """
     inputs = read_inputs(spark, base)
-    players = build_players(inputs)
-    return inputs, players, build_catalog(inputs, players, options=options)
+    folder = run_dir(spark, "prepared")
+    players = store(build_players(inputs), f"{folder}/player_data")
+    catalog = store(build_catalog(inputs, players, options=options), f"{folder}/map_catalog")
+    return inputs, players, catalog
+
+
+class _Prepared:
+    """Stored players and catalog; current and scored records stored on first use."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.inputs, self.players, self.catalog = _catalog(spark, base)
+        self._current = None
+        self._scored = None
+
+    @property
+    def projected(self) -> DataFrame:
+        if self._current is None:
+            folder = run_dir(self.spark, "current")
+            self._current = store(rec.upsert_records(self.inputs.record_feed),
+                                  f"{folder}/current_records")
+        return rec.project_records(self._current, self.catalog, self.players)
+
+    @property
+    def scored(self) -> DataFrame:
+        if self._scored is None:
+            folder = run_dir(self.spark, "scored")
+            self._scored = store(scoring.map_points(self.projected), f"{folder}/map_records")
+        return self._scored
 
 
 def _scored(spark: SparkSession, base: str):
+    """Inputs, stored players and catalog, projected records and stored scored records."""
+    p = _Prepared(spark, base)
+    return p.inputs, p.players, p.catalog, p.projected, p.scored
+
+
+def _projected(spark: SparkSession, base: str) -> DataFrame:
+    """Projected records for a single pass: current records stay a lazy plan."""
     inputs, players, catalog = _catalog(spark, base)
-    current = rec.upsert_records(inputs.record_feed)
-    projected = rec.project_records(current, catalog, players)
-    return inputs, players, catalog, projected, scoring.map_points(projected)
+    return rec.project_records(rec.upsert_records(inputs.record_feed), catalog, players)
 
 
 # Players -----------------------------------------------------------------
@@ -183,7 +220,7 @@ def restrict_records(spark: SparkSession, base: str) -> DataFrame:
 
 def project_records(spark: SparkSession, base: str) -> DataFrame:
     """Kept records with catalog and player columns, ten columns in order."""
-    return _scored(spark, base)[3].select(*_RECORD_COLUMNS[:-1])
+    return _projected(spark, base).select(*_RECORD_COLUMNS[:-1])
 
 
 # Scoring -----------------------------------------------------------------
@@ -195,12 +232,12 @@ def map_points(spark: SparkSession, base: str) -> DataFrame:
 
 def field_size_penalty(spark: SparkSession, base: str) -> DataFrame:
     """Entrants per map and the small-field penalty."""
-    return scoring.field_size_penalty(_scored(spark, base)[3])
+    return scoring.field_size_penalty(_projected(spark, base))
 
 
 def rank_by_second(spark: SparkSession, base: str) -> DataFrame:
     """Whole-second competition rank of each kept record on its map."""
-    return scoring.rank_by_second(_scored(spark, base)[3])
+    return scoring.rank_by_second(_projected(spark, base))
 
 
 def sort_leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -288,7 +325,7 @@ def approx_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_players_per_campaign(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct players with a kept record per campaign."""
-    return reports.approx_players_per_campaign(_scored(spark, base)[3])
+    return reports.approx_players_per_campaign(_projected(spark, base))
 
 
 def team_points_by_level(spark: SparkSession, base: str) -> DataFrame:

@@ -88,9 +88,11 @@ def build_catalog(inputs: LeagueInputs, players: DataFrame, official: DataFrame
     return cat.map_catalog(official, favorites)
 
 
-def score(inputs: LeagueInputs, players: DataFrame, catalog: DataFrame) -> DataFrame:
+def score(inputs: LeagueInputs, players: DataFrame, catalog: DataFrame,
+          current: DataFrame | None = None) -> DataFrame:
     """Scored records of league players on catalog maps, with catalog order columns."""
-    current = upsert_records(inputs.record_feed)
+    if current is None:
+        current = upsert_records(inputs.record_feed)
     return map_points(project_records(current, catalog, players))
 
 
@@ -100,8 +102,8 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
 
     The player table and the official catalog are reused from ``store_dir``
     when already stored there (``force`` rebuilds them); favorites are always
-    read fresh. The combined catalog, the scored records and both reports are
-    written on every run.
+    read fresh. The combined catalog, the current records, the scored records
+    and both reports are written on every run.
     """
     base = store_dir.rstrip("/")
     players = load_or_build(spark, f"{base}/player_data", lambda: build_players(inputs), force)
@@ -109,7 +111,8 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
                              lambda: build_official(inputs, options), force)
     catalog = store(build_catalog(inputs, players, official, options), f"{base}/map_catalog")
     capped = cat.cap_catalog(catalog, options.max_maps)
-    scored = store(score(inputs, players, capped), f"{base}/map_records")
+    current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
+    scored = store(score(inputs, players, capped, current), f"{base}/map_records")
     stats = store(map_stats(scored, capped), f"{base}/map_stats")
     standings = store(campaign_stats(players, capped, scored), f"{base}/campaign_stats")
     return LeagueTables(players, capped, scored, stats, standings.orderBy("campaign", "team"))

@@ -35,7 +35,7 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace whatever is at ``path`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame],
