@@ -8,10 +8,11 @@ from pyspark.sql.window import Window
 
 # Rank accuracy of the time quantiles: ranks are off by at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Hashes kept per campaign by the distinct-player estimate. Below this many
-# distinct players the count is exact; above it the relative standard error is
-# about 1 / sqrt(k).
-DISTINCT_SKETCH_SIZE = 16_384
+# Distinct players are counted exactly up to this many per campaign (kept as
+# the smallest hashes, limited inside each task before the shuffle); above it
+# a HyperLogLog++ sketch with this relative standard error takes over.
+DISTINCT_EXACT_LIMIT = 1000
+DISTINCT_RSD = 0.01
 # Field-size classes of the catalog summary.
 FIELD_CLASSES = ("0", "1", "2", "3+")
 
@@ -42,26 +43,24 @@ def approx_time_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                     F.col("q")[2].alias("p90")))
 
 
-def approx_players_per_campaign(records: DataFrame, k: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
-    """Estimated distinct players per campaign (a bottom-k hash sketch).
+def approx_players_per_campaign(records: DataFrame, exact_limit: int = DISTINCT_EXACT_LIMIT,
+                                rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct players per campaign: exact when small, a sketch when large.
 
-    Each player id is hashed to 64 bits and only the ``k`` smallest distinct
-    hashes of a campaign are kept -- first inside each task, then after the
-    shuffle -- so memory and network stay bounded per campaign. With fewer than
-    ``k`` distinct hashes the count is exact; otherwise it is
-    ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash scaled to (0, 1].
+    Both parts are bounded per campaign and merge partial results from every
+    task: the ``exact_limit`` smallest distinct 64-bit hashes of the player ids
+    (a per-task limit runs before the shuffle), and a HyperLogLog++ sketch.
+    Fewer kept hashes than the limit means the count of kept hashes is exact.
     """
-    hashed = (records.where(F.col("player_id").isNotNull())
-              .select("campaign", F.xxhash64("player_id").alias("h")))
+    players = records.where(F.col("player_id").isNotNull())
+    hashed = players.select("campaign", F.xxhash64("player_id").alias("h"))
     smallest = (hashed.withColumn("_r", F.dense_rank().over(
-        Window.partitionBy("campaign").orderBy("h"))).where(F.col("_r") <= k))
-    sketch = smallest.groupBy("campaign").agg(F.count_distinct("h").alias("kept"),
-                                              F.max("h").alias("kth"))
-    # Map a signed 64-bit hash to (0, 1]: (h + 2^63 + 1) / 2^64.
-    unit = (F.col("kth").cast("double") + F.lit(2.0 ** 63) + F.lit(1.0)) / F.lit(2.0 ** 64)
-    estimate = F.when(F.col("kept") < k, F.col("kept")).otherwise(
-        F.round(F.lit(k - 1) / unit).cast("long"))
-    return sketch.select("campaign", estimate.cast("long").alias("players"))
+        Window.partitionBy("campaign").orderBy("h"))).where(F.col("_r") <= exact_limit))
+    kept = smallest.groupBy("campaign").agg(F.count_distinct("h").alias("kept"))
+    sketch = players.groupBy("campaign").agg(
+        F.approx_count_distinct("player_id", rsd).alias("approx"))
+    estimate = F.when(F.col("kept") < exact_limit, F.col("kept")).otherwise(F.col("approx"))
+    return kept.join(sketch, "campaign").select("campaign", estimate.cast("long").alias("players"))
 
 
 def field_size_summary(catalog: DataFrame, restricted: DataFrame) -> DataFrame:
