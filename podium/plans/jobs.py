@@ -94,8 +94,9 @@ def quarantine_lookups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def player_data(spark: SparkSession, base: str) -> DataFrame:
-    """The player table, built and stored."""
-    return store(_players(spark, base), f"{run_dir(spark, 'player_data')}/player_data")
+    """The player table, built and stored (reused by later runs on the same path)."""
+    path = f"{run_dir(spark, 'player_data')}/player_data"
+    return stored_or_built(spark, path, lambda: _players(spark, base))
 
 
 def load_or_build(spark: SparkSession, base: str) -> DataFrame:

@@ -113,6 +113,7 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
     capped = cat.cap_catalog(catalog, options.max_maps)
     current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
     scored = store(score(inputs, players, capped, current), f"{base}/map_records")
-    stats = store(map_stats(scored, capped), f"{base}/map_stats")
+    # The published summary follows catalog order; standings are sorted by their keys.
+    stats = store(map_stats(scored, capped).orderBy(*cat.CATALOG_ORDER), f"{base}/map_stats")
     standings = store(campaign_stats(players, capped, scored), f"{base}/campaign_stats")
     return LeagueTables(players, capped, scored, stats, standings.orderBy("campaign", "team"))

@@ -10,15 +10,10 @@ merged twice, or batches merged in any order, give the same table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators.records import finish_current, merge_current
-from podium.sources.store import is_stored, path_exists
-
-_VERSION = re.compile(r"v=(\d+)$")
-
+from podium.sources.store import committed_children
 
 class CurrentRecords:
     """A versioned current-records table at ``path``."""
@@ -28,17 +23,7 @@ class CurrentRecords:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        if not path_exists(self.spark, self.path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
-        for status in fs.listStatus(root):
-            m = _VERSION.search(status.getPath().getName())
-            if m and is_stored(self.spark, status.getPath().toString()):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return committed_children(self.spark, self.path, "v=")
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest committed version (below ``before`` when given)."""

@@ -48,3 +48,17 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
     if not force and is_stored(spark, path):
         return spark.read.parquet(path)
     return store(build(), path)
+
+
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of committed sub-folders ``<path>/<prefix><n>``, ascending."""
+    if not path_exists(spark, path):
+        return []
+    fs, root = _hadoop_path(spark, path)
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            if is_stored(spark, status.getPath().toString()):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
