@@ -238,7 +238,7 @@ def field_size_penalty(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_by_second(spark: SparkSession, base: str) -> DataFrame:
     """Whole-second competition rank of each kept record on its map."""
-    return scoring.rank_by_second(_projected(spark, base))
+    return scoring.rank_by_second(_Prepared(spark, base).projected)
 
 
 def sort_leaderboard(spark: SparkSession, base: str) -> DataFrame:
@@ -326,7 +326,7 @@ def approx_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_players_per_campaign(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct players with a kept record per campaign."""
-    return reports.approx_players_per_campaign(_projected(spark, base))
+    return reports.approx_players_per_campaign(_Prepared(spark, base).projected)
 
 
 def team_points_by_level(spark: SparkSession, base: str) -> DataFrame:

@@ -7,14 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every league job relies on: UTC instants, adaptive execution with
-# runtime broadcast decisions and skew splitting, and no web UI.
+# Settings every league job relies on: UTC instants; adaptive execution that
+# broadcasts a join side only once its measured size is small, splits skewed
+# join partitions and merges small shuffle partitions; a state store that
+# spills to local disk for the stream; and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
