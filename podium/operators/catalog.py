@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from podium.functions import playlist_uids_in_order
 
@@ -178,13 +177,3 @@ def map_names(map_info: DataFrame, favorites: DataFrame) -> DataFrame:
 def catalog_campaigns(catalog: DataFrame) -> DataFrame:
     """Distinct campaigns of the catalog."""
     return catalog.select("campaign").distinct()
-
-
-def first_rows(df: DataFrame, keys: list[str], order: list, n: int = 1) -> DataFrame:
-    """The first ``n`` rows of each ``keys`` group in ``order``.
-
-    Planned with a partial per-task limit before the shuffle, so a hot group
-    sends only ``n`` rows per task.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
