@@ -30,8 +30,10 @@ def test_leading_rows_limit_each_task_before_the_shuffle(spark):
 def test_record_scan_reads_only_needed_columns(spark):
     text = _plan(jobs.parse_timestamp(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<timestamp:string>" in text
-    scored = _plan(jobs.map_points(spark, data_dir("sf0.001")))
-    feed_scan = [line for line in scored.splitlines() if "record_feed" in line]
+    from podium.operators.records import upsert_records
+    from podium.sources.tables import read_table
+    current = _plan(upsert_records(read_table(spark, data_dir("sf0.001"), "record_feed")))
+    feed_scan = [line for line in current.splitlines() if "record_feed" in line]
     assert feed_scan and all("batch_id" not in line for line in feed_scan)
     assert all("PushedFilters: [IsNotNull(mapId), IsNotNull(accountId)" in line
                for line in feed_scan)
