@@ -9,14 +9,15 @@ so the Spark plans can be checked against an independent formulation.
 
 from __future__ import annotations
 
-# Accepted record timestamp text (see podium.functions.columns).
+# Accepted record timestamp text (see podium.functions.columns). Instants are
+# returned as UTC wall-clock timestamps, like Spark's with a UTC session.
 _ISO = (r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
         r"(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
 
 
 def _parse(text: str) -> str:
     return (f"CASE WHEN regexp_full_match({text}, '{_ISO}') "
-            f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END")
+            f"THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ)) END")
 
 
 def _level(name: str) -> str:
@@ -42,7 +43,8 @@ def league_ctes(official_limit: int | None = None, club_limit: int | None = None
            if max_maps is not None else "full_catalog")
     return f"""
 WITH lookup_docs AS (
-  SELECT lookup_id, requested_at, body, TRY_CAST(body AS JSON) AS doc,
+  SELECT lookup_id, timezone('UTC', requested_at) AS requested_at, body,
+         TRY_CAST(body AS JSON) AS doc,
          TRY_CAST(TRY_CAST(body AS JSON) AS MAP(VARCHAR, JSON)) AS fields
   FROM name_lookups
 ),
@@ -100,7 +102,7 @@ full_catalog AS (SELECT * FROM official UNION ALL SELECT * FROM fav),
 catalog AS (SELECT * FROM {cap}),
 usable AS (
   SELECT mapId AS map_id, accountId AS account_id, recordScore.time AS record_time,
-         medal AS record_medal, "timestamp" AS ts_text, fetched_at
+         medal AS record_medal, "timestamp" AS ts_text, timezone('UTC', fetched_at) AS fetched_at
   FROM record_feed
   WHERE mapId IS NOT NULL AND accountId IS NOT NULL AND recordScore.time IS NOT NULL
 ),
@@ -242,7 +244,8 @@ SELECT text, {_parse('text')} AS set_at
 FROM (SELECT DISTINCT "timestamp" AS text FROM record_feed WHERE "timestamp" IS NOT NULL)
 """
 VALIDATE_RECORD_FEED_SQL = f"""
-SELECT batch_id, fetched_at, mapId, accountId, "timestamp", reason FROM (
+SELECT batch_id, timezone('UTC', fetched_at) AS fetched_at, mapId, accountId, "timestamp",
+       reason FROM (
   SELECT *, CASE
     WHEN mapId IS NULL THEN 'no_map'
     WHEN accountId IS NULL THEN 'no_account'
