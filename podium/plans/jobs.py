@@ -68,12 +68,6 @@ class _Prepared:
         return self._scored
 
 
-def _scored(spark: SparkSession, base: str):
-    """Inputs, stored players and catalog, projected records and stored scored records."""
-    p = _Prepared(spark, base)
-    return p.inputs, p.players, p.catalog, p.projected, p.scored
-
-
 def _projected(spark: SparkSession, base: str) -> DataFrame:
     """Projected records for a single pass: current records stay a lazy plan."""
     inputs, players, catalog = _catalog(spark, base)
@@ -228,7 +222,7 @@ def project_records(spark: SparkSession, base: str) -> DataFrame:
 
 def map_points(spark: SparkSession, base: str) -> DataFrame:
     """Every kept record with its points (the map_records table)."""
-    return _scored(spark, base)[4].select(*_RECORD_COLUMNS)
+    return _Prepared(spark, base).scored.select(*_RECORD_COLUMNS)
 
 
 def field_size_penalty(spark: SparkSession, base: str) -> DataFrame:
@@ -243,41 +237,43 @@ def rank_by_second(spark: SparkSession, base: str) -> DataFrame:
 
 def sort_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Each record's place on its map's exact-time leaderboard."""
-    return scoring.sort_leaderboard(_scored(spark, base)[4])
+    return scoring.sort_leaderboard(_Prepared(spark, base).scored)
 
 
 # Map stats ---------------------------------------------------------------
 
 def map_best_record(spark: SparkSession, base: str) -> DataFrame:
     """Each map name's leading record."""
-    return stats.map_best_record(_scored(spark, base)[4])
+    return stats.map_best_record(_Prepared(spark, base).scored)
 
 
 def map_points_str(spark: SparkSession, base: str) -> DataFrame:
     """Each map name's points in leaderboard order as text."""
-    return stats.map_points_str(_scored(spark, base)[4])
+    return stats.map_points_str(_Prepared(spark, base).scored)
 
 
 def map_runner_up(spark: SparkSession, base: str) -> DataFrame:
     """Each map name's runner-up, gap and flags."""
-    return stats.map_runner_up(_scored(spark, base)[4])
+    return stats.map_runner_up(_Prepared(spark, base).scored)
 
 
 def map_stats(spark: SparkSession, base: str) -> DataFrame:
     """The published map summary, one row per catalog row."""
-    _, _, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    catalog, scored = p.catalog, p.scored
     return stats.map_stats(scored, catalog).select(*schemas.MAP_STATS.names)
 
 
 def map_stats_by_id(spark: SparkSession, base: str) -> DataFrame:
     """The map summary keyed by map id."""
-    _, _, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    catalog, scored = p.catalog, p.scored
     return stats.map_stats_by_id(scored, catalog).select("map_id", *schemas.MAP_STATS.names)
 
 
 def record_count(spark: SparkSession, base: str) -> DataFrame:
     """The number of scored records."""
-    return reports.record_count(_scored(spark, base)[4])
+    return reports.record_count(_Prepared(spark, base).scored)
 
 
 # Standings ---------------------------------------------------------------
@@ -290,30 +286,34 @@ def cross_roster_campaigns(spark: SparkSession, base: str) -> DataFrame:
 
 def player_campaign_points(spark: SparkSession, base: str) -> DataFrame:
     """Each player's points per campaign."""
-    return standings.player_campaign_points(_scored(spark, base)[4])
+    return standings.player_campaign_points(_Prepared(spark, base).scored)
 
 
 def join_grid_points(spark: SparkSession, base: str) -> DataFrame:
     """Every player of every team in every campaign with a point total."""
-    _, players, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    players, catalog, scored = p.players, p.catalog, p.scored
     return standings.join_grid_points(players, catalog, scored)
 
 
 def team_campaign_points(spark: SparkSession, base: str) -> DataFrame:
     """Each team's points per campaign."""
-    _, players, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    players, catalog, scored = p.players, p.catalog, p.scored
     return standings.team_campaign_points(players, catalog, scored)
 
 
 def team_mvp(spark: SparkSession, base: str) -> DataFrame:
     """Each team's top scorer per campaign."""
-    _, players, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    players, catalog, scored = p.players, p.catalog, p.scored
     return standings.team_mvp(players, catalog, scored)
 
 
 def campaign_stats(spark: SparkSession, base: str) -> DataFrame:
     """Published team standings with MVPs."""
-    _, players, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    players, catalog, scored = p.players, p.catalog, p.scored
     return standings.campaign_stats(players, catalog, scored)
 
 
@@ -331,7 +331,7 @@ def approx_players_per_campaign(spark: SparkSession, base: str) -> DataFrame:
 
 def team_points_by_level(spark: SparkSession, base: str) -> DataFrame:
     """Team points split by campaign and map level."""
-    return reports.team_points_by_level(_scored(spark, base)[4])
+    return reports.team_points_by_level(_Prepared(spark, base).scored)
 
 
 def field_size_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -369,9 +369,10 @@ def sink_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
     from podium.sinks.files import run_label, snapshot_counts
     from podium.sinks.files import sink_snapshot as write_snapshot
-    inputs, players, catalog, _, scored = _scored(spark, base)
+    p = _Prepared(spark, base)
+    catalog, scored = p.catalog, p.scored
     root = f"{run_dir(spark, 'sink_snapshot')}/archive"
-    label = run_label(spark, dt.datetime.now(dt.timezone.utc))
+    label = run_label(dt.datetime.now(dt.timezone.utc))
     write_snapshot({"map_records": scored.select(*_RECORD_COLUMNS),
                     "map_stats": stats.map_stats(scored, catalog).select(*schemas.MAP_STATS.names)},
                    root, label)

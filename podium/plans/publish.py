@@ -29,7 +29,7 @@ def publish_league(spark: SparkSession, tables: LeagueTables,
     published records (0 when not published) and the run label.
     """
     published = tables.published()
-    label = run_label(spark, run_time)
+    label = run_label(run_time)
     result = write(published)
     count = 0
     if result.ok:

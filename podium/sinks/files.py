@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,8 +23,6 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "encoding": "UTF-8",
 }
-# Run labels look like 2026-01-02-03-04-05.
-RUN_LABEL_FORMAT = "yyyy-MM-dd-HH-mm-ss"
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
@@ -35,10 +35,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return scan_csv(spark, path, schema)
 
 
-def run_label(spark: SparkSession, run_time) -> str:
-    """The run label of a run time, formatted in UTC."""
-    return spark.range(1).select(
-        F.date_format(F.lit(run_time).cast("timestamp"), RUN_LABEL_FORMAT)).first()[0]
+def run_label(run_time: dt.datetime) -> str:
+    """The run label of a run time: ``yyyy-MM-dd-HH-mm-ss`` in UTC.
+
+    A naive run time is taken as UTC.
+    """
+    if run_time.tzinfo is None:
+        run_time = run_time.replace(tzinfo=dt.timezone.utc)
+    return run_time.astimezone(dt.timezone.utc).strftime("%Y-%m-%d-%H-%M-%S")
 
 
 def sink_snapshot(tables: dict[str, DataFrame], root: str, label: str) -> None:
