@@ -39,7 +39,7 @@ class LeagueOptions:
 
     @classmethod
     def listing_pages(cls) -> "LeagueOptions":
-        """The listing page limits and the catalog cap of a reference run."""
+        """The page sizes of the service's listing requests and the 1,000-map cap."""
         return cls(max_maps=cat.MAX_MAPS, official_limit=cat.OFFICIAL_PAGE,
                    club_limit=cat.CLUB_PAGE, favorites_limit=cat.FAVORITES_PAGE)
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the league queries, for DuckDB over the raw input tables.
+"""Relational statements of the league queries, for DuckDB over the raw input tables.
 
 Each constant is one self-contained statement over views named like the input
 tables (``roster``, ``name_lookups``, ``official_campaigns``, ``club_campaigns``,

@@ -84,8 +84,8 @@ def golden_inputs(spark: SparkSession, records=RECORDS, official=OFFICIAL_MAPS,
     official_df = spark.createDataFrame(campaigns, OFFICIAL_SCHEMA)
     club = spark.createDataFrame(
         [(0, 77, 1, "club", ("other", [(0, "u8")])),
-         (1, 3918, 2, "nadeo", ("TRAINING", [(i, uid) for i, (_, uid, _) in enumerate(TRAINING_MAPS)])),
-         (2, 3918, 2, "nadeo", ("TRAINING old", []))], CLUB_SCHEMA)
+         (1, 3918, 2, "club-b", ("TRAINING", [(i, uid) for i, (_, uid, _) in enumerate(TRAINING_MAPS)])),
+         (2, 3918, 2, "club-b", ("TRAINING old", []))], CLUB_SCHEMA)
     info_rows = [_info(m, u, n) for m, u, n in list(official) + TRAINING_MAPS]
     for c in extra_official:
         info_rows += [_info(f"x{uid}", uid, f"extra {uid}") for _, uid in c[5]]
