@@ -43,8 +43,10 @@ def points_runs(scored: DataFrame, key: str = "map_name") -> DataFrame:
                    F.col("points").cast("string").alias("text"), F.col("cnt"))
     grouped = runs.groupBy(key).agg(F.array_sort(F.collect_list(run)).alias("runs"),
                                     F.sum("cnt").alias("n"))
+    # Each run is "p,p,...,p": the value and a comma repeated, less the last comma.
     text = F.array_join(
-        F.transform("runs", lambda r: F.array_join(F.array_repeat(r["text"], r["cnt"].cast("int")), ",")),
+        F.transform("runs", lambda r: F.regexp_replace(
+            F.repeat(F.concat(r["text"], F.lit(",")), r["cnt"].cast("int")), ",$", "")),
         ",")
     return grouped.select(key, F.col("n"), text.alias("points_str"))
 
