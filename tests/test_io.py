@@ -125,3 +125,15 @@ def test_publish_archives_only_after_success(spark, ok):
     assert row.published is ok
     assert row.record_count == (16 if ok else 0)
     assert os.path.exists(root + "/archive") is ok
+
+
+def test_lookup_bodies_landed_as_text(spark):
+    from podium.operators.players import quarantine_lookups, scan_player_ids
+    folder = _fresh()
+    # Made-up landed lookup responses, one JSON object per line; one is cut off.
+    with open(os.path.join(folder, "lookups.txt"), "w", encoding="utf-8") as fh:
+        fh.write('{"ana": "p1", "\\u00e9lo": "p2"}\n{"bo": "p3"\n{"élo": "p2"}\n')
+    bodies = text.scan_player_id_text(spark, folder)
+    assert {tuple(r) for r in scan_player_ids(bodies).collect()} == {("ana", "p1"), ("élo", "p2")}
+    numbered = bodies.selectExpr("0 AS lookup_id", "current_timestamp() AS requested_at", "body")
+    assert [r.reason for r in quarantine_lookups(numbered).collect()] == ["invalid_json"]
