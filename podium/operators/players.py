@@ -11,25 +11,24 @@ INVALID_JSON = "invalid_json"
 NOT_STRING_MAP = "not_string_map"
 
 
-def _lookup_document(body):
-    """The parsed body and its key/value map, both null when unusable."""
-    doc = F.try_parse_json(body)
+def _problem_of(doc) -> F.Column:
+    """Why a parsed body (a variant, null when unparseable) is unusable, or null."""
     fields = F.try_variant_get(doc, "$", "map<string,variant>")
-    return doc, fields
+    all_strings = F.forall(F.map_values(fields),
+                           lambda v: F.schema_of_variant(v) == F.lit("STRING"))
+    return (F.when(doc.isNull(), F.lit(INVALID_JSON))
+            .when(fields.isNull() | ~all_strings, F.lit(NOT_STRING_MAP)))
 
 
 def lookup_problem(body) -> F.Column:
     """Why a lookup body is unusable, or null when it is a JSON object of strings.
 
-    ``invalid_json`` when the text does not parse; ``not_string_map`` when it
-    parses as anything but an object whose values are all strings. ``{}`` is
-    a valid, empty lookup.
+    ``invalid_json`` when the text does not parse (a key repeated inside one
+    object counts as unparseable); ``not_string_map`` when it parses as
+    anything but an object whose values are all strings. ``{}`` is a valid,
+    empty lookup.
     """
-    doc, fields = _lookup_document(body)
-    all_strings = F.forall(F.map_values(fields),
-                           lambda v: F.schema_of_variant(v) == F.lit("STRING"))
-    return (F.when(doc.isNull(), F.lit(INVALID_JSON))
-            .when(fields.isNull() | ~all_strings, F.lit(NOT_STRING_MAP)))
+    return _problem_of(F.try_parse_json(body))
 
 
 def quarantine_lookups(name_lookups: DataFrame) -> DataFrame:
@@ -43,12 +42,12 @@ def scan_player_ids(name_lookups: DataFrame) -> DataFrame:
     """Distinct (username, player_id) pairs from every valid lookup body.
 
     Keys are decoded JSON strings, so an escaped and a raw spelling of the
-    same name agree; a body landed twice adds nothing.
+    same name agree; a body landed twice adds nothing. Each body is parsed
+    once.
     """
-    doc = F.try_parse_json(F.col("body"))
-    pairs = F.try_variant_get(doc, "$", "map<string,string>")
-    return (name_lookups
-            .where(lookup_problem(F.col("body")).isNull())
+    parsed = name_lookups.select(F.try_parse_json(F.col("body")).alias("doc"))
+    pairs = F.try_variant_get(F.col("doc"), "$", "map<string,string>")
+    return (parsed.where(_problem_of(F.col("doc")).isNull())
             .select(F.explode(pairs).alias("username", "player_id"))
             .distinct())
 
