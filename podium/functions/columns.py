@@ -21,12 +21,14 @@ ISO_TIMESTAMP_PATTERN = (r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward negative infinity.
+    """Integer division rounding toward negative infinity, exact for any long.
 
-    Exact for magnitudes below 2**52, far beyond any race time in
-    milliseconds.
+    ``div`` truncates toward zero; a negative remainder moves the quotient
+    down by one.
     """
-    return F.floor(value / F.lit(divisor)).cast("long")
+    d = F.lit(divisor)
+    truncated = F.call_function("div", value, d)
+    return truncated - F.when(value % d < 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def map_level(name: Column, width: int = LEVEL_WIDTH) -> Column:

@@ -128,7 +128,7 @@ projected AS (
 ),
 scored AS (
   SELECT *, CAST(greatest(least(count(*) OVER (PARTITION BY map_id), 3)
-           - (rank() OVER (PARTITION BY map_id ORDER BY floor(record_time / 1000)) - 1), 0)
+           - (rank() OVER (PARTITION BY map_id ORDER BY (record_time // 1000 - CASE WHEN record_time % 1000 < 0 THEN 1 ELSE 0 END)) - 1), 0)
            AS BIGINT) AS points
   FROM projected
 ),
@@ -268,7 +268,7 @@ FROM projected GROUP BY map_id
 """
 RANK_BY_SECOND_SQL = PRELUDE + """
 SELECT map_id, player_id, campaign, team, record_time,
-       rank() OVER (PARTITION BY map_id ORDER BY floor(record_time / 1000)) AS rank
+       rank() OVER (PARTITION BY map_id ORDER BY (record_time // 1000 - CASE WHEN record_time % 1000 < 0 THEN 1 ELSE 0 END)) AS rank
 FROM projected
 """
 SORT_LEADERBOARD_SQL = PRELUDE + f"""

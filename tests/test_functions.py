@@ -44,7 +44,8 @@ def test_parse_iso_timestamp(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("value", [0, 999, 1000, 1999, -1, -1000, -1001, 123456789])
+@pytest.mark.parametrize("value", [0, 999, 1000, 1999, -1, -1000, -1001, 123456789,
+                                   2**63 - 1, -2**63, 9007199254740993001])
 def test_floor_div(spark, value):
     got = spark.range(1).select(floor_div(F.lit(value), 1000)).first()[0]
     assert got == value // 1000
