@@ -319,30 +319,6 @@ FROM classes c LEFT JOIN sized s
 GROUP BY c.field
 """
 
-# Landed-file scans: each equals a projection of the landed table.
-SCAN_ROSTER_SQL = "SELECT username, NULLIF(team, '') AS team FROM roster"
-SCAN_CAMPAIGNS_SQL = """
-SELECT CAST(list_pos AS BIGINT) AS campaign_pos, name,
-       list_transform(list_sort(playlist), lambda e: e.mapUid) AS map_uids
-FROM official_campaigns
-"""
-SCAN_CLUB_CAMPAIGNS_SQL = """
-SELECT CAST(result_pos AS BIGINT) AS result_pos, campaign_id, club_id, campaign.name AS name,
-       list_transform(list_sort(campaign.playlist), lambda e: e.mapUid) AS map_uids
-FROM club_campaigns
-"""
-SCAN_MAP_INFO_SQL = "SELECT name, mapId, uid, author, authorScore FROM map_info"
-SCAN_FAVORITES_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY list_pos) - 1 AS BIGINT) AS list_pos, name, mapId, uid,
-       author
-FROM favorites
-"""
-SCAN_RECORDS_SQL = """
-SELECT mapId, accountId, "timestamp", recordScore.time AS record_time, medal FROM record_feed
-"""
-SCAN_CSV_SQL = """
-SELECT 'Favorites' AS campaign, name AS map_name, mapId AS map_id, uid AS map_uid FROM favorites
-"""
 # A CSV round trip reads empty strings back as null.
 SINK_CSV_SQL = PRELUDE + _group_stats("map_name") + f"""
 SELECT c.map_name, c.campaign, NULLIF(coalesce(g.username, ''), '') AS username, g.best_time,

@@ -53,6 +53,7 @@ CASES = {
     "team_points_by_level": (jobs.team_points_by_level, sql.TEAM_POINTS_BY_LEVEL_SQL, False),
     "field_size_summary": (jobs.field_size_summary, sql.FIELD_SIZE_SUMMARY_SQL, False),
     "league_run": (jobs.league_run, sql.MAP_POINTS_SQL, False),
+    "sink_csv": (jobs.sink_csv, sql.SINK_CSV_SQL, False),
 }
 
 
