@@ -155,9 +155,9 @@ def favorite_maps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def map_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """The combined league catalog, stored."""
+    """The combined league catalog, stored (read back from its stored table)."""
     _, _, catalog = _catalog(spark, base)
-    return store(catalog, f"{run_dir(spark, 'map_catalog')}/map_catalog")
+    return catalog
 
 
 def cap_catalog(spark: SparkSession, base: str) -> DataFrame:
