@@ -64,3 +64,16 @@ def test_merge_laws(spark):
         for b in order:
             table.merge(rec.usable_records(feed.where(f"batch_id = {b}")))
         assert sorted(spark_rows(table.read())) == expected
+
+
+def test_replayed_version_rewrites_the_same_table(spark):
+    feed = spark.createDataFrame(ROWS, FEED)
+    table = CurrentRecords(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp"))
+    first = rec.usable_records(feed.where("batch_id <= 2"))
+    second = rec.usable_records(feed.where("batch_id > 2"))
+    assert table.merge(first) == 0
+    assert table.merge(second) == 1
+    once = sorted(spark_rows(table.read()))
+    assert table.merge(second, version=1) == 1  # a stopped merge of version 1, run again
+    assert sorted(spark_rows(table.read())) == once
+    assert once == sorted(spark_rows(rec.upsert_records(feed)))
