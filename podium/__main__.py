@@ -13,6 +13,7 @@ every landed record file not yet seen and updates the stream tables under
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import json
 
 from podium.plans.league import LeagueOptions, build_catalog, build_players, league_tables
@@ -25,9 +26,7 @@ def _league(args) -> dict:
     spark = build_session(args.master)
     options = LeagueOptions.listing_pages() if args.listing_pages else LeagueOptions()
     if args.max_maps is not None:
-        options = LeagueOptions(options.training_id, options.include_favorites, args.max_maps,
-                                options.official_limit, options.club_limit,
-                                options.favorites_limit)
+        options = dataclasses.replace(options, max_maps=args.max_maps)
     tables = league_tables(spark, read_inputs(spark, args.inputs), args.store, options,
                            force=args.force)
     return {name: df.count() for name, df in tables.published().items()}
