@@ -126,3 +126,54 @@ def project_records(current: DataFrame, catalog: DataFrame, players: DataFrame,
     if keep_order:
         cols += [F.col("source"), F.col("campaign_pos"), F.col("map_pos")]
     return joined.select(*cols)
+
+
+# Medal thresholds of a map, best medal first, with the medal code each earns.
+MEDAL_THRESHOLDS = [("authorScore", 4), ("goldScore", 3), ("silverScore", 2),
+                    ("bronzeScore", 1)]
+MEDAL_CHECK_COLUMNS = ["map_id", "account_id", "record_time", "record_medal",
+                       "earned_medal", "status"]
+
+
+def map_thresholds(map_info: DataFrame, favorites: DataFrame) -> DataFrame:
+    """One row of medal thresholds per map id, from map metadata and favorites.
+
+    A map listed in both tables, or on two favorite pages, has repeated rows;
+    the smallest threshold tuple is kept so the choice never depends on order.
+    """
+    names = [name for name, _ in MEDAL_THRESHOLDS]
+    both = (map_info.select("mapId", *names)
+            .unionByName(favorites.select("mapId", *names))
+            .where(F.col("mapId").isNotNull()))
+    best = both.groupBy(F.col("mapId").alias("map_id")).agg(
+        F.min(F.struct(*names)).alias("t"))
+    return best.select("map_id", *[F.col(f"t.{name}").alias(name) for name in names])
+
+
+def earned_medal(time: F.Column) -> F.Column:
+    """The medal code a race time earns: the best threshold it is at or below."""
+    medal = None
+    for name, code in MEDAL_THRESHOLDS:
+        hit = time <= F.col(name)
+        medal = F.when(hit, F.lit(code)) if medal is None else medal.when(hit, F.lit(code))
+    return medal.otherwise(F.lit(0)).cast("long")
+
+
+def check_medals(current: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Current records whose stored medal differs from the medal their time earns.
+
+    ``status`` is ``below`` when the stored medal is lower than earned (a stale
+    medal, e.g. fetched before the time improved), ``above`` when it is higher
+    (thresholds changed or a wrong medal) and ``no_medal`` when none is stored.
+    Records on maps without thresholds are not judged. The threshold side has
+    one row per map, so the join keeps one row per record; its size is measured
+    at run time and broadcast only under the session's size bound.
+    """
+    earned = earned_medal(F.col("record_time"))
+    joined = current.join(thresholds, "map_id", "inner").withColumn("earned_medal", earned)
+    status = (F.when(F.col("record_medal").isNull(), "no_medal")
+              .when(F.col("record_medal") < F.col("earned_medal"), "below")
+              .when(F.col("record_medal") > F.col("earned_medal"), "above"))
+    return (joined.withColumn("status", status)
+            .where(F.col("status").isNotNull())
+            .select(*MEDAL_CHECK_COLUMNS))

@@ -213,6 +213,13 @@ def restrict_records(spark: SparkSession, base: str) -> DataFrame:
     return rec.restrict_records(rec.upsert_records(inputs.record_feed), players, catalog)
 
 
+def medal_check(spark: SparkSession, base: str) -> DataFrame:
+    """Current records whose stored medal disagrees with their map's thresholds."""
+    inputs = read_inputs(spark, base)
+    thresholds = rec.map_thresholds(inputs.map_info, inputs.favorites)
+    return rec.check_medals(rec.upsert_records(inputs.record_feed), thresholds)
+
+
 def project_records(spark: SparkSession, base: str) -> DataFrame:
     """Kept records with catalog and player columns, ten columns in order."""
     return _projected(spark, base).select(*_RECORD_COLUMNS[:-1])

@@ -259,6 +259,33 @@ UPSERT_RECORDS_SQL = PRELUDE + ("SELECT map_id, account_id, record_time, record_
                                 "fetched_at FROM current")
 RESTRICT_RECORDS_SQL = PRELUDE + ("SELECT map_id, account_id, record_time, record_medal, set_at, "
                                   "fetched_at FROM restricted")
+MEDAL_CHECK_SQL = PRELUDE + """,
+thresholds AS (
+  SELECT mapId AS map_id, authorScore, goldScore, silverScore, bronzeScore FROM (
+    SELECT *, row_number() OVER (PARTITION BY mapId ORDER BY authorScore NULLS FIRST,
+             goldScore NULLS FIRST, silverScore NULLS FIRST, bronzeScore NULLS FIRST) AS rn
+    FROM (SELECT mapId, authorScore, goldScore, silverScore, bronzeScore FROM map_info
+          UNION ALL
+          SELECT mapId, authorScore, goldScore, silverScore, bronzeScore FROM favorites)
+    WHERE mapId IS NOT NULL)
+  WHERE rn = 1
+),
+judged AS (
+  SELECT r.map_id, r.account_id, r.record_time, r.record_medal,
+         CAST(CASE WHEN r.record_time <= t.authorScore THEN 4
+                   WHEN r.record_time <= t.goldScore THEN 3
+                   WHEN r.record_time <= t.silverScore THEN 2
+                   WHEN r.record_time <= t.bronzeScore THEN 1
+                   ELSE 0 END AS BIGINT) AS earned_medal
+  FROM current r JOIN thresholds t ON t.map_id = r.map_id
+)
+SELECT * FROM (
+  SELECT *, CASE WHEN record_medal IS NULL THEN 'no_medal'
+                 WHEN record_medal < earned_medal THEN 'below'
+                 WHEN record_medal > earned_medal THEN 'above' END AS status
+  FROM judged)
+WHERE status IS NOT NULL
+"""
 PROJECT_RECORDS_SQL = PRELUDE + f"SELECT {_RECORD_COLS} FROM projected"
 
 MAP_POINTS_SQL = PRELUDE + f"SELECT {_RECORD_COLS}, points FROM scored"

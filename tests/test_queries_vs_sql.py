@@ -31,6 +31,7 @@ CASES = {
     "catalog_conflicts": (jobs.catalog_conflicts, sql.CATALOG_CONFLICTS_SQL, False),
     "parse_timestamp": (jobs.parse_timestamp, sql.PARSE_TIMESTAMP_SQL, False),
     "validate_record_feed": (jobs.validate_record_feed, sql.VALIDATE_RECORD_FEED_SQL, False),
+    "medal_check": (jobs.medal_check, sql.MEDAL_CHECK_SQL, False),
     "upsert_records": (jobs.upsert_records, sql.UPSERT_RECORDS_SQL, False),
     "restrict_records": (jobs.restrict_records, sql.RESTRICT_RECORDS_SQL, False),
     "project_records": (jobs.project_records, sql.PROJECT_RECORDS_SQL, False),

@@ -77,3 +77,41 @@ def test_replayed_version_rewrites_the_same_table(spark):
     assert table.merge(second, version=1) == 1  # a stopped merge of version 1, run again
     assert sorted(spark_rows(table.read())) == once
     assert once == sorted(spark_rows(rec.upsert_records(feed)))
+
+
+THRESHOLDS = "mapId string, authorScore bigint, goldScore bigint, silverScore bigint, bronzeScore bigint"
+CURRENT = "map_id string, account_id string, record_time bigint, record_medal bigint"
+
+
+def _earned(time, limits):
+    for code, limit in zip((4, 3, 2, 1), limits):
+        if limit is not None and time <= limit:
+            return code
+    return 0
+
+
+def test_check_medals_matches_brute_force(spark):
+    # Maps and records made up for the test: a map listed twice with the same
+    # limits, a map missing a threshold, a map with no thresholds, times on and
+    # next to each threshold, stale, too-high and missing medals.
+    info = [("m1", 10, 20, 30, 40), ("m1", 10, 20, 30, 40), ("m2", 10, None, 30, 40),
+            (None, 1, 2, 3, 4)]
+    favorites = [("m3", 5, 6, 7, 8), ("m1", 10, 20, 30, 40)]
+    current = [("m1", "a", 10, 4), ("m1", "b", 11, 4), ("m1", "c", 20, 2), ("m1", "d", 41, 0),
+               ("m1", "e", 40, None), ("m2", "a", 15, 3), ("m2", "b", 15, 2), ("m3", "a", 9, 1),
+               ("m9", "a", 1, 0), ("m3", "b", 5, 4)]
+    thresholds = rec.map_thresholds(spark.createDataFrame(info, THRESHOLDS),
+                                    spark.createDataFrame(favorites, THRESHOLDS))
+    got = sorted(spark_rows(rec.check_medals(spark.createDataFrame(current, CURRENT), thresholds)))
+    limits = {row[0]: row[1:] for row in info + favorites if row[0] is not None}
+    expected = []
+    for map_id, account, time, medal in current:
+        if map_id not in limits:
+            continue
+        earned = _earned(time, limits[map_id])
+        status = ("no_medal" if medal is None else "below" if medal < earned
+                  else "above" if medal > earned else None)
+        if status:
+            expected.append((map_id, account, time, medal, earned, status))
+    assert got == sorted(expected)
+    assert {row[-1] for row in got} == {"no_medal", "below", "above"}
