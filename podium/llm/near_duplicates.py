@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
@@ -253,6 +254,18 @@ def _full_test(similarity: float, words: int) -> Callable[[pa.Table], Callable]:
     return compare
 
 
+@contextmanager
+def filtered_joins(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter the larger side of a join by a Bloom filter of the smaller one at any size."""
+    setting = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
                           words: int = SHINGLE_WORDS, recall: float = RECALL,
                           node_rows: int = NODE_ROWS, cluster_bytes: int = CLUSTER_BYTES) -> DataFrame:
@@ -290,11 +303,14 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     candidates = found[0]
     for other in found[1:]:
         candidates = candidates.union(other)
-    clusters = connected_components(candidates)
-
-    members = documents.where("text is not null").join(
-        clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    members = members.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
+    clusters = store(connected_components(candidates), f"{folder}/clusters")
+
+    # Few documents are in a cluster; a Bloom filter of their ids keeps other texts from moving.
+    inside = clusters.where("node >= component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    with filtered_joins(spark):
+        members = store(documents.join(inside, "doc_id").where("text is not null")
+                        .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id"), f"{folder}/members")
     links = _links(_in_blocks(members, "cluster", F.octet_length("text") + 1, cluster_bytes),
                    "text", _full_test(similarity, words))
     components = connected_components(links)

@@ -14,7 +14,6 @@ of them is sorted.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -184,7 +183,9 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES, keep_first: bo
     folder = run_dir(spark, "repeats")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     contexts = corpus_contexts(documents, length)
-    shared = contexts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored apart from the join that uses it, so that Spark can split a very common key there.
+    shared = store(contexts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"),
+                   f"{folder}/shared")
     contexts = store(contexts.join(shared, "key"), f"{folder}/contexts")
 
     distinct = store(contexts.groupBy("key", "context").agg(
