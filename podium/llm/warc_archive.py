@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
     records.select("page_id", "digest", headers.alias("header")).write.parquet(f"{path}/records")
     holders = holders.select(F.col("holder").alias("page_id"), "digest")
     (rows.select("page_id", "digest", "payload").join(holders, ["page_id", "digest"], "left_semi")
-     .dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{path}/payloads"))
+     .dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{path}/payloads"))
 
 
 def header_field(header: Column, name: str) -> Column:
