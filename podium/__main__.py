@@ -1,7 +1,6 @@
 """Command line: run the league over a folder of landed input tables.
 
-    python -m podium league --inputs PATH --store PATH [--max-maps N]
-                            [--listing-pages] [--force] [--master URL]
+    python -m podium league --inputs PATH --store PATH [--force] [--master URL]
     python -m podium stream --landing GLOB --root PATH --inputs PATH [--master URL]
 
 ``league`` builds and stores the four tables (and the catalog and current
@@ -13,10 +12,9 @@ every landed record file not yet seen and updates the stream tables under
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import json
 
-from podium.plans.league import LeagueOptions, build_catalog, build_players, league_tables
+from podium.plans.league import build_catalog, build_players, league_tables
 from podium.session import build_session
 from podium.sources.tables import read_inputs
 from podium.streaming.records import LeagueStream
@@ -24,11 +22,7 @@ from podium.streaming.records import LeagueStream
 
 def _league(args) -> dict:
     spark = build_session(args.master)
-    options = LeagueOptions.listing_pages() if args.listing_pages else LeagueOptions()
-    if args.max_maps is not None:
-        options = dataclasses.replace(options, max_maps=args.max_maps)
-    tables = league_tables(spark, read_inputs(spark, args.inputs), args.store, options,
-                           force=args.force)
+    tables = league_tables(spark, read_inputs(spark, args.inputs), args.store, force=args.force)
     return {name: df.count() for name, df in tables.published().items()}
 
 
@@ -50,9 +44,6 @@ def main(argv=None) -> None:
     league = sub.add_parser("league", help="build and store the league tables")
     league.add_argument("--inputs", required=True, help="folder holding <table>.parquet inputs")
     league.add_argument("--store", required=True, help="folder for the stored tables")
-    league.add_argument("--max-maps", type=int, default=None, help="cap the catalog")
-    league.add_argument("--listing-pages", action="store_true",
-                        help="apply the listing page limits and the 1,000-map cap")
     league.add_argument("--force", action="store_true", help="rebuild cached tables")
     league.set_defaults(run=_league)
     stream = sub.add_parser("stream", help="process newly landed record files")

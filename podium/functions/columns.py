@@ -17,7 +17,7 @@ LEVEL_WIDTH = 5
 # optional fraction and a 'Z' or +HH:MM / -HH:MM zone.
 ISO_TIMESTAMP_PATTERN = (r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
                          r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-                         r"(Z|[+-]\d{2}:\d{2})$")
+                         r"(Z|[+-]\d{2}:\d{2})\z")
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -40,7 +40,7 @@ def map_level(name: Column, width: int = LEVEL_WIDTH) -> Column:
     name included, gives -1.
     """
     piece = F.get(F.split(name, LEVEL_SEPARATOR, -1), 1)
-    number = F.when(piece.rlike(r"^[+-]?[0-9]+$"), piece.try_cast("bigint"))
+    number = F.when(piece.rlike(r"^[+-]?[0-9]+\z"), piece.try_cast("bigint"))
     # Exact floor division in decimal, so the smallest long cannot overflow.
     level = F.floor((number.cast("decimal(20,0)") - F.lit(1)) / F.lit(width)).cast("long")
     return F.coalesce(level, F.lit(-1).cast("long"))
@@ -55,11 +55,6 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
-def playlist_entries(playlist: Column) -> Column:
-    """A playlist's entries sorted by their position."""
-    return F.array_sort(playlist)
-
-
 def playlist_uids_in_order(playlist: Column) -> Column:
     """The map uids of a playlist in position order."""
     return F.transform(F.array_sort(playlist), lambda e: e["mapUid"])

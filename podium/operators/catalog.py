@@ -83,32 +83,12 @@ def join_playlist_maps(entries: DataFrame, map_info: DataFrame) -> DataFrame:
 
 
 def official_maps(official_campaigns: DataFrame, club_campaigns: DataFrame,
-                  map_info: DataFrame, training_id: int | None = TRAINING_CAMPAIGN_ID,
-                  official_limit: int | None = None,
-                  club_limit: int | None = None) -> DataFrame:
-    """Catalog rows of the official and training campaigns.
-
-    ``official_limit`` and ``club_limit`` apply the listing page limits
-    (campaigns with ``list_pos`` / ``result_pos`` below them); ``None`` reads
-    the whole listing. ``training_id=None`` leaves the training maps out.
-    """
-    if official_limit is not None:
-        official_campaigns = official_campaigns.where(F.col("list_pos") < official_limit)
-    campaigns = union_training(official_campaigns, _training(club_campaigns, training_id,
-                                                             club_limit))
+                  map_info: DataFrame) -> DataFrame:
+    """Catalog rows of the official campaigns and the training campaign."""
+    campaigns = union_training(official_campaigns, pick_training(club_campaigns))
     return join_playlist_maps(playlist_uids(campaigns), map_info)
 
 
-def _training(club_campaigns: DataFrame, training_id: int | None,
-              club_limit: int | None) -> DataFrame:
-    if club_limit is not None:
-        club_campaigns = club_campaigns.where(F.col("result_pos") < club_limit)
-    if training_id is None:
-        club_campaigns = club_campaigns.where(F.lit(False))
-        training_id = TRAINING_CAMPAIGN_ID
-    return pick_training(club_campaigns, training_id)
-
-
 def join_favorite_authors(favorites: DataFrame, players: DataFrame) -> DataFrame:
     """Favorite maps whose author is a league player; no player column survives.
 
@@ -119,15 +99,8 @@ def join_favorite_authors(favorites: DataFrame, players: DataFrame) -> DataFrame
             .select("list_pos", "name", "mapId", "uid"))
 
 
-def favorite_maps(favorites: DataFrame, players: DataFrame,
-                  favorites_limit: int | None = None) -> DataFrame:
-    """Catalog rows of favorite maps made by league players.
-
-    ``favorites_limit`` keeps only that many favorites with the smallest
-    ``list_pos`` before the author filter, like a single listing page.
-    """
-    if favorites_limit is not None:
-        favorites = favorites.orderBy("list_pos").limit(favorites_limit)
+def favorite_maps(favorites: DataFrame, players: DataFrame) -> DataFrame:
+    """Catalog rows of favorite maps made by league players."""
     kept = join_favorite_authors(favorites, players)
     return kept.select(
         F.lit(FAVORITES_LABEL).alias("campaign"),
@@ -147,14 +120,12 @@ def map_catalog(official: DataFrame, favorites: DataFrame | None) -> DataFrame:
     return catalog
 
 
-def cap_catalog(catalog: DataFrame, max_maps: int | None = MAX_MAPS) -> DataFrame:
-    """The first ``max_maps`` catalog rows in catalog order (all when ``None``).
+def cap_catalog(catalog: DataFrame, max_maps: int) -> DataFrame:
+    """The first ``max_maps`` catalog rows in catalog order.
 
     A bounded top-k: each task keeps its own first ``max_maps`` rows before
     they are merged, so only ``max_maps`` rows per task cross the network.
     """
-    if max_maps is None:
-        return catalog
     return catalog.orderBy(*CATALOG_ORDER).limit(max_maps)
 
 

@@ -11,6 +11,23 @@ INVALID_JSON = "invalid_json"
 NOT_STRING_MAP = "not_string_map"
 
 
+def _parse(body) -> F.Column:
+    """The body as a variant, or null when it is not one JSON value and nothing else.
+
+    The parser stops after the first value. Text behind it would break the body inside a
+    list or an object, so the body must parse there too.
+    """
+    alone = [F.concat(F.lit(before), body, F.lit(after)) for before, after in ("[]", ('{"v":', "}"))]
+    return F.when(F.try_parse_json(alone[0]).isNotNull() & F.try_parse_json(alone[1]).isNotNull(),
+                  F.try_parse_json(body))
+
+
+def _allow_repeated_keys(lookups: DataFrame) -> DataFrame:
+    """Read objects that repeat a key, the last value counting, instead of rejecting them."""
+    lookups.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lookups
+
+
 def _problem_of(doc) -> F.Column:
     """Why a parsed body (a variant, null when unparseable) is unusable, or null."""
     fields = F.try_variant_get(doc, "$", "map<string,variant>")
@@ -23,17 +40,16 @@ def _problem_of(doc) -> F.Column:
 def lookup_problem(body) -> F.Column:
     """Why a lookup body is unusable, or null when it is a JSON object of strings.
 
-    ``invalid_json`` when the text does not parse (a key repeated inside one
-    object counts as unparseable); ``not_string_map`` when it parses as
-    anything but an object whose values are all strings. ``{}`` is a valid,
-    empty lookup.
+    ``invalid_json`` when the text does not parse or goes on after the object;
+    ``not_string_map`` when it parses as anything but an object whose values
+    are all strings. ``{}`` is a valid, empty lookup.
     """
-    return _problem_of(F.try_parse_json(body))
+    return _problem_of(_parse(body))
 
 
 def quarantine_lookups(name_lookups: DataFrame) -> DataFrame:
     """Lookup responses whose body is not a usable JSON object, with the reason."""
-    return (name_lookups
+    return (_allow_repeated_keys(name_lookups)
             .select("lookup_id", "requested_at", lookup_problem(F.col("body")).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
@@ -42,10 +58,10 @@ def scan_player_ids(name_lookups: DataFrame) -> DataFrame:
     """Distinct (username, player_id) pairs from every valid lookup body.
 
     Keys are decoded JSON strings, so an escaped and a raw spelling of the
-    same name agree; a body landed twice adds nothing. Each body is parsed
-    once.
+    same name agree; a body landed twice adds nothing. Of a key repeated in
+    one body, the last value counts.
     """
-    parsed = name_lookups.select(F.try_parse_json(F.col("body")).alias("doc"))
+    parsed = _allow_repeated_keys(name_lookups).select(_parse(F.col("body")).alias("doc"))
     pairs = F.try_variant_get(F.col("doc"), "$", "map<string,string>")
     return (parsed.where(_problem_of(F.col("doc")).isNull())
             .select(F.explode(pairs).alias("username", "player_id"))

@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 # Rank accuracy of the time quantiles: ranks are off by at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Distinct players are counted exactly up to this many per campaign (kept as
-# the smallest hashes, limited inside each task before the shuffle); above it
-# a HyperLogLog++ sketch with this relative standard error takes over.
-DISTINCT_EXACT_LIMIT = 1000
-DISTINCT_RSD = 0.01
 # Field-size classes of the catalog summary.
 FIELD_CLASSES = ("0", "1", "2", "3+")
 
@@ -43,24 +37,15 @@ def approx_time_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY)
                     F.col("q")[2].alias("p90")))
 
 
-def approx_players_per_campaign(records: DataFrame, exact_limit: int = DISTINCT_EXACT_LIMIT,
-                                rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct players per campaign: exact when small, a sketch when large.
+def approx_players_per_campaign(records: DataFrame) -> DataFrame:
+    """Distinct players per campaign, counted exactly at every size.
 
-    Both parts are bounded per campaign and merge partial results from every
-    task: the ``exact_limit`` smallest distinct 64-bit hashes of the player ids
-    (a per-task limit runs before the shuffle), and a HyperLogLog++ sketch.
-    Fewer kept hashes than the limit means the count of kept hashes is exact.
+    Rows collapse to one per (campaign, player) inside each task before anything moves, and
+    the pairs are spread by both columns, so a campaign that holds most records is no hot key.
     """
-    players = records.where(F.col("player_id").isNotNull())
-    hashed = players.select("campaign", F.xxhash64("player_id").alias("h"))
-    smallest = (hashed.withColumn("_r", F.dense_rank().over(
-        Window.partitionBy("campaign").orderBy("h"))).where(F.col("_r") <= exact_limit))
-    kept = smallest.groupBy("campaign").agg(F.count_distinct("h").alias("kept"))
-    sketch = players.groupBy("campaign").agg(
-        F.approx_count_distinct("player_id", rsd).alias("approx"))
-    estimate = F.when(F.col("kept") < exact_limit, F.col("kept")).otherwise(F.col("approx"))
-    return kept.join(sketch, "campaign").select("campaign", estimate.cast("long").alias("players"))
+    return (records.where(F.col("player_id").isNotNull())
+            .groupBy("campaign", "player_id").agg(F.lit(1).alias("one"))
+            .groupBy("campaign").agg(F.count("one").alias("players")))
 
 
 def field_size_summary(catalog: DataFrame, restricted: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from podium.operators import catalog as cat
 from podium.operators import players as pl
 from podium.operators import records as rec
 from podium.operators import reports, scoring, standings, stats
-from podium.plans.league import (LeagueOptions, build_catalog, build_official,
-                                 build_players, league_tables)
+from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
 from podium.sources.store import store
@@ -30,7 +29,7 @@ def _players(spark: SparkSession, base: str) -> DataFrame:
     return build_players(read_inputs(spark, base))
 
 
-def _catalog(spark: SparkSession, base: str, options: LeagueOptions = LeagueOptions()):
+def _catalog(spark: SparkSession, base: str):
     """Inputs plus the stored player table and catalog of a fresh run folder.
 
     Both are read by several branches of the later plans; storing them once
@@ -39,26 +38,29 @@ def _catalog(spark: SparkSession, base: str, options: LeagueOptions = LeagueOpti
     inputs = read_inputs(spark, base)
     folder = run_dir(spark, "prepared")
     players = store(build_players(inputs), f"{folder}/player_data")
-    catalog = store(build_catalog(inputs, players, options=options), f"{folder}/map_catalog")
+    catalog = store(build_catalog(inputs, players), f"{folder}/map_catalog")
     return inputs, players, catalog
 
 
 class _Prepared:
-    """Stored players and catalog; current and scored records stored on first use."""
+    """Stored players and catalog; joined and scored records stored on first use.
+
+    Scoring reads the joined records twice, so the joins run once.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.inputs, self.players, self.catalog = _catalog(spark, base)
-        self._current = None
+        self._projected = None
         self._scored = None
 
     @property
     def projected(self) -> DataFrame:
-        if self._current is None:
-            folder = run_dir(self.spark, "current")
-            self._current = store(rec.upsert_records(self.inputs.record_feed),
-                                  f"{folder}/current_records")
-        return rec.project_records(self._current, self.catalog, self.players)
+        if self._projected is None:
+            current = rec.upsert_records(self.inputs.record_feed)
+            self._projected = store(rec.project_records(current, self.catalog, self.players),
+                                    f"{run_dir(self.spark, 'joined')}/joined_records")
+        return self._projected
 
     @property
     def scored(self) -> DataFrame:
@@ -168,10 +170,12 @@ def cap_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def limit_listing(spark: SparkSession, base: str) -> DataFrame:
     """The catalog built from the first listing page of each listing."""
-    options = LeagueOptions(official_limit=cat.OFFICIAL_PAGE, club_limit=cat.CLUB_PAGE,
-                            favorites_limit=cat.FAVORITES_PAGE)
-    _, _, catalog = _catalog(spark, base, options)
-    return catalog
+    inputs = read_inputs(spark, base)
+    official = cat.official_maps(inputs.official_campaigns.where(F.col("list_pos") < cat.OFFICIAL_PAGE),
+                                 inputs.club_campaigns.where(F.col("result_pos") < cat.CLUB_PAGE),
+                                 inputs.map_info)
+    page = inputs.favorites.orderBy("list_pos").limit(cat.FAVORITES_PAGE)
+    return cat.map_catalog(official, cat.favorite_maps(page, build_players(inputs)))
 
 
 def map_level(spark: SparkSession, base: str) -> DataFrame:
@@ -280,7 +284,7 @@ def map_stats_by_id(spark: SparkSession, base: str) -> DataFrame:
 
 def record_count(spark: SparkSession, base: str) -> DataFrame:
     """The number of scored records."""
-    return reports.record_count(_Prepared(spark, base).scored)
+    return reports.record_count(_projected(spark, base))
 
 
 # Standings ---------------------------------------------------------------
@@ -332,8 +336,8 @@ def approx_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_players_per_campaign(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct players with a kept record per campaign."""
-    return reports.approx_players_per_campaign(_Prepared(spark, base).projected)
+    """Distinct players with a kept record per campaign."""
+    return reports.approx_players_per_campaign(_projected(spark, base))
 
 
 def team_points_by_level(spark: SparkSession, base: str) -> DataFrame:
@@ -360,13 +364,11 @@ def league_run(spark: SparkSession, base: str) -> DataFrame:
 # Sinks -------------------------------------------------------------------
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The map summary stored as headed CSV (twice, to show replacement) and read back."""
+    """The map summary stored as headed CSV and read back."""
     from podium.sinks.files import read_csv_table
     from podium.sinks.files import sink_csv as write_csv
     path = f"{run_dir(spark, 'sink_csv')}/map_stats"
-    table = map_stats(spark, base)
-    write_csv(table, path)
-    write_csv(table, path)
+    write_csv(map_stats(spark, base), path)
     return read_csv_table(spark, path, schemas.MAP_STATS)
 
 

@@ -1,9 +1,9 @@
 """One league run: players, catalog, scored records, map stats and standings.
 
 Every step is a lazy Spark plan. Work happens when a table is stored; the
-scored records are stored once and the two reports read them back, so the
+joined and the scored records are stored once each and read back, so the
 record joins and the scoring run a single time per run and a lost executor
-recomputes from the stored table, not from the raw feed.
+recomputes from a stored table, not from the raw feed.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.operators import catalog as cat
 from podium.operators.players import player_data, scan_player_ids
@@ -24,24 +25,10 @@ from podium.sources.tables import LeagueInputs
 
 @dataclass(frozen=True)
 class LeagueOptions:
-    """Run parameters. ``None`` lifts a limit.
+    """Which kinds of maps a run scores besides the official campaigns."""
 
-    ``max_maps`` caps the catalog in catalog order; the three listing limits
-    act as the page sizes of the listing requests.
-    """
-
-    training_id: int | None = cat.TRAINING_CAMPAIGN_ID
+    include_training: bool = True
     include_favorites: bool = True
-    max_maps: int | None = None
-    official_limit: int | None = None
-    club_limit: int | None = None
-    favorites_limit: int | None = None
-
-    @classmethod
-    def listing_pages(cls) -> "LeagueOptions":
-        """The page sizes of the service's listing requests and the 1,000-map cap."""
-        return cls(max_maps=cat.MAX_MAPS, official_limit=cat.OFFICIAL_PAGE,
-                   club_limit=cat.CLUB_PAGE, favorites_limit=cat.FAVORITES_PAGE)
 
 
 @dataclass(frozen=True)
@@ -70,20 +57,19 @@ def build_players(inputs: LeagueInputs) -> DataFrame:
     return player_data(scan_player_ids(inputs.name_lookups), inputs.roster)
 
 
-def build_official(inputs: LeagueInputs, options: LeagueOptions = LeagueOptions()) -> DataFrame:
-    """Catalog rows of the official and training campaigns."""
-    return cat.official_maps(inputs.official_campaigns, inputs.club_campaigns, inputs.map_info,
-                             training_id=options.training_id,
-                             official_limit=options.official_limit,
-                             club_limit=options.club_limit)
+def build_official(inputs: LeagueInputs) -> DataFrame:
+    """Catalog rows of all official campaigns and the training campaign."""
+    return cat.official_maps(inputs.official_campaigns, inputs.club_campaigns, inputs.map_info)
 
 
 def build_catalog(inputs: LeagueInputs, players: DataFrame, official: DataFrame | None = None,
                   options: LeagueOptions = LeagueOptions()) -> DataFrame:
     """Official, training and favorite maps in catalog order columns."""
     if official is None:
-        official = build_official(inputs, options)
-    favorites = (cat.favorite_maps(inputs.favorites, players, options.favorites_limit)
+        official = build_official(inputs)
+    if not options.include_training:
+        official = official.where(F.col("source") != cat.TRAINING)
+    favorites = (cat.favorite_maps(inputs.favorites, players)
                  if options.include_favorites else None)
     return cat.map_catalog(official, favorites)
 
@@ -101,19 +87,21 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
     """Build and store the run's tables under ``store_dir``.
 
     The player table and the official catalog are reused from ``store_dir``
-    when already stored there (``force`` rebuilds them); favorites are always
+    when already stored there (``force`` rebuilds them). Both are stored whole:
+    ``options`` only choose what this run reads of them. Favorites are always
     read fresh. The combined catalog, the current records, the scored records
     and both reports are written on every run.
     """
     base = store_dir.rstrip("/")
     players = load_or_build(spark, f"{base}/player_data", lambda: build_players(inputs), force)
     official = load_or_build(spark, f"{base}/official_maps",
-                             lambda: build_official(inputs, options), force)
+                             lambda: build_official(inputs), force)
     catalog = store(build_catalog(inputs, players, official, options), f"{base}/map_catalog")
-    capped = cat.cap_catalog(catalog, options.max_maps)
     current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
-    scored = store(score(inputs, players, capped, current), f"{base}/map_records")
+    # Scoring reads the joined records twice, so they are joined and stored once.
+    joined = store(project_records(current, catalog, players), f"{base}/joined_records")
+    scored = store(map_points(joined), f"{base}/map_records")
     # The published summary follows catalog order; standings are sorted by their keys.
-    stats = store(map_stats(scored, capped).orderBy(*cat.CATALOG_ORDER), f"{base}/map_stats")
-    standings = store(campaign_stats(players, capped, scored), f"{base}/campaign_stats")
-    return LeagueTables(players, capped, scored, stats, standings.orderBy("campaign", "team"))
+    stats = store(map_stats(scored, catalog).orderBy(*cat.CATALOG_ORDER), f"{base}/map_stats")
+    standings = store(campaign_stats(players, catalog, scored), f"{base}/campaign_stats")
+    return LeagueTables(players, catalog, scored, stats, standings.orderBy("campaign", "team"))

@@ -48,23 +48,34 @@ def build_session(master: str | None = None, app_name: str = "podium",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder for stored tables that all executors share.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set -- a local run or a test -- a private folder is
-    created and registered as the checkpoint folder.
+    This is the checkpoint folder: the context's, or else ``spark.checkpoint.dir``. Where
+    neither is set, a local run gets a private temporary folder, and a cluster a folder in the
+    user's home on its default file system. If that is a machine's own disk, other executors
+    could not read what one wrote there, so a ValueError asks for the setting.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="podium-checkpoints-")
-    sc.setCheckpointDir(configured)
+        configured = default_dir(spark, sc.master)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def default_dir(spark: SparkSession, master: str) -> str:
+    """The folder for stored tables of a session without a checkpoint folder."""
+    if master == "local" or master.startswith("local["):
+        return tempfile.mkdtemp(prefix="podium-checkpoints-")
+    jvm = spark.sparkContext._jvm
+    files = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: "
+                         "the cluster's default file system is each machine's own disk")
+    return f"{files.getHomeDirectory().toString()}/podium-checkpoints"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/podium/{name}-{uuid.uuid4().hex[:12]}"

@@ -30,15 +30,20 @@ CSV_OPTIONS = {
 def scan_roster(spark: SparkSession, path: str) -> DataFrame:
     """Read the headerless two-column team sheet; nothing is trimmed.
 
-    An empty team field reads as null.
+    An empty team field reads as null. Each line is one entry, so large files
+    are split between tasks.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("header", "false")
+    return (spark.read.options(**CSV_OPTIONS).option("header", "false").option("multiLine", "false")
             .schema(schemas.ROSTER).csv(path))
 
 
-def scan_csv(spark: SparkSession, path: str, schema=schemas.CATALOG_CSV) -> DataFrame:
-    """Read a CSV table with a header line and the given declared schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("header", "true")
+def scan_csv(spark: SparkSession, path: str, schema=schemas.CATALOG_CSV,
+             multi_line: bool = True) -> DataFrame:
+    """Read a CSV table with a header line and the given declared schema.
+
+    Without ``multi_line``, for tables whose texts hold no line breaks, large files are split.
+    """
+    return (spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", multi_line)
             .option("enforceSchema", "false").schema(schema).csv(path))
 
 

@@ -11,9 +11,9 @@ from tests.conftest import data_dir
 
 def test_league_command(spark, capsys):
     store = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/store"
-    main(["league", "--inputs", data_dir("sf0.001"), "--store", store, "--listing-pages"])
+    main(["league", "--inputs", data_dir("sf0.001"), "--store", store])
     counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert set(counts) == {"player_data", "map_records", "map_stats", "campaign_stats"}
-    assert counts["map_stats"] <= 1000 and counts["map_records"] > 0
+    assert counts["map_records"] > 0
     stored = spark.read.parquet(f"{store}/map_stats").count()
     assert stored == counts["map_stats"]

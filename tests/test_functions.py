@@ -54,3 +54,9 @@ def test_floor_div(spark, value):
 def test_trimmed_lower(spark):
     df = spark.createDataFrame([("  ÉLAN\t",), ("Bo",), ("　Cy ",)], "n string")
     assert [r[0] for r in df.select(trimmed_lower(F.col("n"))).collect()] == ["élan", "bo", "cy"]
+
+
+def test_texts_with_a_line_break_behind_them_do_not_parse(spark):
+    row = spark.range(1).select(map_level(F.lit("A - 07\n")).alias("level"),
+                                parse_iso_timestamp(F.lit("2025-03-01T10:00:00Z\n")).alias("at")).first()
+    assert tuple(row) == (-1, None)

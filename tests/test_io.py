@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from podium import schemas
-from podium.plans.league import league_tables
+from podium.plans.league import LeagueOptions, league_tables
 from podium.plans.publish import publish_league
 from podium.sinks import files
 from podium.sinks.jdbc import PublishResult, empty_strings_as_null, unsupported_columns
@@ -137,3 +137,11 @@ def test_lookup_bodies_landed_as_text(spark):
     assert {tuple(r) for r in scan_player_ids(bodies).collect()} == {("ana", "p1"), ("élo", "p2")}
     numbered = bodies.selectExpr("0 AS lookup_id", "current_timestamp() AS requested_at", "body")
     assert [r.reason for r in quarantine_lookups(numbered).collect()] == ["invalid_json"]
+
+
+def test_options_of_one_run_do_not_reach_the_next(spark, tmp_path):
+    inputs = golden_inputs(spark)
+    first = league_tables(spark, inputs, str(tmp_path), LeagueOptions(include_training=False))
+    assert "Training" not in {r.campaign for r in first.map_catalog.collect()}
+    second = league_tables(spark, inputs, str(tmp_path))
+    assert "Training" in {r.campaign for r in second.map_catalog.collect()}

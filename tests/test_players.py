@@ -56,3 +56,14 @@ def test_unmatched_and_conflicts(spark):
     assert got == {("ANA ", 2, "ana"), ("zed", 3, None), ("ÉLO", 1, "élo")}
     conflicts = [tuple(r) for r in pl.roster_conflicts(roster).collect()]
     assert conflicts == [("zed", ["x", "y"], 3)]
+
+
+def test_lookup_bodies_are_read_strictly(spark):
+    # Made-up bodies: text behind the object, two objects, a repeated key, a list, a cut-off one.
+    bodies = ['{"a":"x"} trailing', '{"c":"x"}{"d":"y"}', '{"e":"1","e":"2"}', '[]', '{"f":"x"', '{"g":"x"}, 1']
+    lookups = spark.createDataFrame([(k, None, body) for k, body in enumerate(bodies)],
+                                    "lookup_id long, requested_at timestamp, body string")
+    assert [tuple(r) for r in pl.scan_player_ids(lookups).collect()] == [("e", "2")]
+    reasons = {r.lookup_id: r.reason for r in pl.quarantine_lookups(lookups).collect()}
+    assert reasons == {0: "invalid_json", 1: "invalid_json", 3: "not_string_map", 4: "invalid_json",
+                       5: "invalid_json"}

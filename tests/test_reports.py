@@ -34,25 +34,13 @@ def test_time_quantiles_within_one_percent_of_rank(spark):
             assert ranks and min(abs(k - exact) for k in ranks) <= tolerance
 
 
-def test_distinct_players_exact_when_small(spark):
-    base = data_dir("sf0.01")
-    projected = jobs.project_records(spark, base)
-    got = {r.campaign: r.players for r in reports.approx_players_per_campaign(projected).collect()}
-    exact = {r.campaign: r.n for r in projected.groupBy("campaign")
-             .agg(F.count_distinct("player_id").alias("n")).collect()}
-    assert set(got) == set(exact)
-    for campaign, n in exact.items():
-        if n < reports.DISTINCT_EXACT_LIMIT:
-            assert got[campaign] == n
-        else:
-            assert abs(got[campaign] - n) <= 0.05 * n
-
-
-def test_distinct_players_estimate_when_large(spark):
-    df = spark.range(200_000).select(F.lit("c").alias("campaign"),
-                                     F.col("id").cast("string").alias("player_id"))
-    est = reports.approx_players_per_campaign(df).first().players
-    assert abs(est - 200_000) / 200_000 < 0.05
+def test_distinct_players_are_exact_at_every_size(spark):
+    small = spark.createDataFrame([("a", "p"), ("a", "p"), ("a", "q"), ("a", None)],
+                                  "campaign string, player_id string")
+    large = spark.range(5_000).select(F.lit("b").alias("campaign"),
+                                      (F.col("id") % 2_500).cast("string").alias("player_id"))
+    got = reports.approx_players_per_campaign(small.union(large)).collect()
+    assert {tuple(row) for row in got} == {("a", 2), ("b", 2_500)}
 
 
 def test_field_size_summary_has_every_class(spark):
@@ -61,10 +49,3 @@ def test_field_size_summary_has_every_class(spark):
                                        "map_id string, account_id string")
     got = {tuple(r) for r in reports.field_size_summary(catalog, restricted).collect()}
     assert got == {("0", 1, 0), ("1", 1, 1), ("2", 1, 2), ("3+", 0, 0)}
-
-
-def test_distinct_players_bounded_per_task(spark):
-    base = data_dir("sf0.001")
-    plan = reports.approx_players_per_campaign(jobs.project_records(spark, base))
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in text and "Partial" in text
