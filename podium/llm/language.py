@@ -80,7 +80,7 @@ def train_languages(documents: DataFrame, learn_from: Column | None = None,
              pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
-    sample = labelled_sample(rows, "lang", rows_per_language).coalesce(8)
+    sample = labelled_sample(rows, "lang", rows_per_language).repartition(8)
     for lang, counts in sample.mapInArrow(count, "lang string, counts binary").collect():
         totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
     languages = tuple(sorted(totals))
