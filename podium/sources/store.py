@@ -50,8 +50,9 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
     return store(build(), path)
 
 
-def committed_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of committed sub-folders ``<path>/<prefix><n>``, ascending."""
+def committed_children(spark: SparkSession, path: str, prefix: str, after: int | None = None,
+                       upto: int | None = None) -> list[int]:
+    """Numbers ``n`` in (after, upto] of committed sub-folders ``<path>/<prefix><n>``, ascending."""
     if not path_exists(spark, path):
         return []
     fs, root = _hadoop_path(spark, path)
@@ -59,6 +60,8 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[int]
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith(prefix) and name[len(prefix):].isdigit():
-            if is_stored(spark, status.getPath().toString()):
-                found.append(int(name[len(prefix):]))
+            number = int(name[len(prefix):])
+            wanted = (after is None or number > after) and (upto is None or number <= upto)
+            if wanted and is_stored(spark, status.getPath().toString()):
+                found.append(number)
     return sorted(found)
