@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LISTS = 8
+LISTS = 4
 BLOCK_ROWS = 2_048
 QUERIES_AT_ONCE = 32
 
@@ -27,17 +27,16 @@ def ranked_lists(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     ``scores`` holds integer scores by query, list and vector; a vector's total is the sum
     over the lists. Every vector that is among a query's k best is returned.
     """
-    queries, lists, vectors = scores.shape
-    order = np.argsort(-scores, axis=2)
-    ranked = np.take_along_axis(scores, order, axis=2)
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.broadcast_to(np.arange(vectors), order.shape), axis=2)
-    lowest = ranked[:, :, -1:]
+    queries, _, vectors = scores.shape
+    # In rising order: a list is read from its end, and read so far is all that scores at
+    # least as high as the place reached.
+    ranked = np.sort(scores, axis=2)
+    lowest = ranked[:, :, :1]
     open_queries, found = np.arange(queries), []
     depth = min(vectors, max(4 * k, 16))
     while len(open_queries):
-        part, frontier = scores[open_queries], ranked[open_queries, :, depth - 1:depth]
-        seen = place[open_queries] < depth
+        part, frontier = scores[open_queries], ranked[open_queries, :, vectors - depth, None]
+        seen = part >= frontier
         lower = np.where(seen, part, lowest[open_queries]).sum(axis=1)
         upper = np.where(seen, part, frontier).sum(axis=1)
         bar = np.partition(lower, vectors - k, axis=1)[:, vectors - k] if vectors > k else lower.min(axis=1)
@@ -53,6 +52,9 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                   k: int) -> pd.DataFrame:
     """Each query's k best vectors of a block, by score, then smaller id; never itself."""
     found = []
+    # Single precision holds integers below 2^24 exactly, and its lists are sorted faster.
+    if np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1] < 1 << 24:
+        queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
     slices = np.array_split(np.arange(vectors.shape[1]), min(LISTS, vectors.shape[1]))
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         chunk = queries[first:first + QUERIES_AT_ONCE]
