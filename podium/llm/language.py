@@ -45,13 +45,19 @@ def ngram_buckets(data: np.ndarray, length: int, buckets: int = BUCKETS) -> np.n
 
 
 def labelled_sample(documents: DataFrame, label: str, rows_per_label: int) -> DataFrame:
-    """Up to ``rows_per_label`` documents of each label, picked by a hash of their id.
+    """Up to ``rows_per_label`` documents of each label, those whose ids have the lowest hashes.
 
-    The ids are picked first, so only the texts of picked documents are moved.
+    The ids are picked first, so only the texts of picked documents are moved. A label's share
+    of low hashes is twice what is wanted on average, so no task sorts all ids of a label.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (documents.select("doc_id", label).where(F.col(label).isNotNull())
-              .withColumn("place", F.row_number().over(order))
+    labelled = documents.select("doc_id", label).where(F.col(label).isNotNull())
+    # One row per label: far smaller than the model, which holds a column of counts for each.
+    sizes = F.broadcast(labelled.groupBy(label).agg(F.count("*").alias("size")))
+    hashed = F.xxhash64("doc_id")
+    low = labelled.join(sizes, label).where(
+        (hashed / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * rows_per_label).distinct()
+    order = Window.partitionBy(label).orderBy(hashed, "doc_id")
+    picked = (low.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= rows_per_label).select("doc_id", F.col(label).alias("label")))
     return documents.select("doc_id", "text").join(picked.dropDuplicates(["doc_id"]), "doc_id")
 
