@@ -9,7 +9,8 @@ The order is built in pieces. Every string of ``length`` bytes belongs to its an
 short gram in it with the smallest hash. Equal strings have equal anchors, so only strings
 of one anchor need sorting together, and an anchor that occurs once needs none. A context is
 all text whose strings share one anchor occurrence; equal contexts are counted, and only one
-of them is sorted.
+of them is sorted. An anchor inside a very common line can stand in more different contexts
+than one task can sort; its strings are grouped by their hashes instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MIN_BYTES = 200
 GRAM_BYTES = 32
 #: Strings sorted at once.
 SORT_ROWS = 100_000
+#: Most strings of one anchor that are sorted together.
+ANCHOR_STRINGS = 500_000
 #: Longest stretch hashed at once; positions must fit the low bits of a packed hash.
 STRETCH_BYTES = 1 << 23
 PLACE_BITS = np.uint64(24)
@@ -144,6 +147,35 @@ def _sort_contexts(slices: DataFrame, length: int, keep_first: bool) -> DataFram
             .mapInArrow(sort, "doc_id long, first long, last long"))
 
 
+def _match_strings(slices: DataFrame, length: int, keep_first: bool, folder: str) -> DataFrame:
+    """The same runs as ``_sort_contexts`` gives, each one start long, without sorting an anchor in one task."""
+    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1_000):
+                part = batch.slice(at, 1_000)
+                data = np.frombuffer(b"".join(part.column("slice").to_pylist()), np.uint8)
+                counts = part.column("starts").to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(counts)), counts)
+                within = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+                # Each slice is longer than its number of starts by all but one byte of a string.
+                places = np.arange(len(owner)) + owner * (length - 1)
+                hashes = stretch_hash(running_hash(data), places, places + length)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(owner)), pa.array(hashes.view(np.int64)),
+                     part.column("doc_id").take(pa.array(owner)),
+                     pa.array(part.column("start").to_numpy()[owner] + within)],
+                    ["key", "string", "doc_id", "start"])
+
+    strings = store(slices.mapInArrow(hash_strings, "key long, string long, doc_id long, start long"),
+                    f"{folder}/strings")
+    earliest = strings.groupBy("key", "string").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("earliest")).where("n > 1")
+    matched = strings.join(store(earliest, f"{folder}/earliest"), ["key", "string"])
+    if keep_first:
+        matched = matched.where(F.struct("doc_id", "start") != F.col("earliest"))
+    return matched.select("doc_id", F.col("start").alias("first"), (F.col("start") + 1).alias("last"))
+
+
 def _cut_slices(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of the wanted contexts."""
     asked = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "starts")).alias("asked"))
@@ -167,7 +199,8 @@ def _cut_slices(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
         cut, "key long, doc_id long, start long, starts int, slice binary")
 
 
-def remove_repeats(documents: DataFrame, length: int = MIN_BYTES, keep_first: bool = True) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = MIN_BYTES, keep_first: bool = True,
+                   anchor_strings: int = ANCHOR_STRINGS) -> DataFrame:
     """Take repeated passages out of documents, one row per input row.
 
     ``documents`` needs an integer doc_id, distinct and not null, and text; other columns are
@@ -191,9 +224,14 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES, keep_first: bo
     distinct = store(contexts.groupBy("key", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "starts")).alias("holder")),
         f"{folder}/distinct")
-    mixed = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = distinct.join(mixed, "key").select("key", "holder.*")
-    partly = _sort_contexts(_cut_slices(documents, wanted, length), length, keep_first)
+    mixed = store(distinct.groupBy("key").agg(F.count("*").alias("n"), F.sum("holder.starts").alias("strings"))
+                  .where("n > 1").select("key", (F.col("strings") > anchor_strings).alias("common")),
+                  f"{folder}/mixed")
+    wanted = distinct.join(mixed, "key").select("key", "common", "holder.*")
+    partly = _sort_contexts(_cut_slices(documents, wanted.where("not common"), length), length, keep_first)
+    if not mixed.where("common").isEmpty():
+        partly = partly.union(_match_strings(_cut_slices(documents, wanted.where("common"), length),
+                                             length, keep_first, folder))
 
     copies = distinct.where("copies > 1").select("key", "context", "holder")
     whole = contexts.join(copies, ["key", "context"])

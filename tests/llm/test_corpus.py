@@ -16,7 +16,7 @@ import corpus_pipeline
 from podium.llm import near_duplicates as near
 from podium.llm.chat import chat_digests, format_chats, read_chats
 from podium.llm.contamination import find_contamination
-from podium.llm.language import predict_languages, train_languages
+from podium.llm.language import labelled_sample, predict_languages, train_languages
 from podium.llm.packing import END_OF_TEXT, best_fit, cut_documents, load_tokenizer, pack_documents
 from podium.llm.quality import score_quality, train_quality
 from podium.llm.repeated_passages import remove_repeats
@@ -149,6 +149,16 @@ def test_languages_of_unseen_texts_and_mixtures(spark):
     assert predict_languages(documents(spark, {1: "text"}), nothing).first().lang_pred == "und"
 
 
+def test_language_samples_have_the_lowest_hashes(spark):
+    rows = [(k, "x", "aa" if k % 3 else "bb") for k in range(900)] + [(1, "x", "aa")] * 5 + [(None, "x", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {row.doc_id for row in labelled_sample(table, "lang", 20).collect()}
+    for lang in ("aa", "bb"):
+        own = table.where(F.col("lang") == lang).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"))
+        assert {row.doc_id for row in own.limit(20).collect()} == {
+            k for k in found if ("aa" if k % 3 else "bb") == lang}
+
+
 def test_quality_tells_junk_from_prose_it_has_not_seen(spark):
     junk = lambda k: " | ".join(prose(k, 60).upper().split())
     rows = [(k, junk(k) if k % 4 == 0 else prose(k, 60)) for k in range(200)]
@@ -234,9 +244,10 @@ def test_near_duplicate_components_match_brute_force(spark, limits):
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_passages_match_brute_force(spark, keep_first):
+@pytest.mark.parametrize("limits", [{}, {"anchor_strings": 60}])
+def test_repeated_passages_match_brute_force(spark, keep_first, limits):
     texts = copies() | {300: "ab" * 200, 301: "x" + "ab" * 30 + "é" * 50, 302: prose(1, 40) + prose(2, 40)}
-    found = remove_repeats(documents(spark, texts), length=50, keep_first=keep_first).collect()
+    found = remove_repeats(documents(spark, texts), length=50, keep_first=keep_first, **limits).collect()
     expected = brute_force.without_repeats(texts, 50, keep_first)
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in found} == expected
 
