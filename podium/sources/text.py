@@ -98,10 +98,11 @@ def scan_records(spark: SparkSession, paths) -> DataFrame:
     """Read landed record responses -- files each holding one JSON array.
 
     All files are read in one scan; every array element becomes a row with
-    the timestamp kept as text.
+    the timestamp kept as text. A file that was cut off or is no JSON stops the
+    read with an error that names it, so its records are never silently lost.
     """
     raw = (spark.read.schema(schemas.RECORD).option("multiLine", "true")
-           .json(paths))
+           .option("mode", "FAILFAST").json(paths))
     return raw.select("mapId", "accountId", "timestamp",
                       F.col("recordScore.time").alias("record_time"), "medal")
 

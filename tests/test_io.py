@@ -58,6 +58,11 @@ def test_record_arrays_over_many_files(spark):
     rows = sorted(text.scan_records(spark, folder).collect(), key=lambda r: str(r.mapId))
     assert len(rows) == 5
     assert sum(r.record_time is None for r in rows) == 2
+    # A landing that stopped half-way must not pass for an empty one.
+    with open(os.path.join(folder, "cut.json"), "w") as fh:
+        fh.write(json.dumps(recs)[:-20])
+    with pytest.raises(Exception, match="cut.json|MALFORMED"):
+        text.scan_records(spark, folder).collect()
 
 
 def test_sink_csv_round_trip(spark):

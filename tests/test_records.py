@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from pathlib import Path
 
 from podium.operators import records as rec
 from podium.sinks.current import CurrentRecords
@@ -60,7 +61,7 @@ def test_merge_laws(spark):
     for attempt in range(2):
         order = batches + [rng.choice(batches)]
         rng.shuffle(order)
-        table = CurrentRecords(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp"))
+        table = CurrentRecords(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp"), compact_every=2)
         for b in order:
             table.merge(rec.usable_records(feed.where(f"batch_id = {b}")))
         assert sorted(spark_rows(table.read())) == expected
@@ -79,6 +80,18 @@ def test_replayed_version_rewrites_the_same_table(spark):
     assert once == sorted(spark_rows(rec.upsert_records(feed)))
 
 
+def test_merging_a_batch_writes_only_its_rows(spark):
+    feed = spark.createDataFrame(ROWS, FEED)
+    table = CurrentRecords(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp"))
+    table.merge(rec.usable_records(feed))
+    files = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
+    small = rec.usable_records(feed).limit(1)
+    table.merge(small)
+    assert spark.read.parquet(f"{table.path}/v=1").count() == 1
+    assert {path: path.stat().st_mtime_ns for path in files} == files
+    assert sorted(spark_rows(table.read())) == sorted(spark_rows(rec.upsert_records(feed)))
+
+
 THRESHOLDS = "mapId string, authorScore bigint, goldScore bigint, silverScore bigint, bronzeScore bigint"
 CURRENT = "map_id string, account_id string, record_time bigint, record_medal bigint"
 
