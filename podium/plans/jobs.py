@@ -15,7 +15,7 @@ from podium.functions import map_level as level_of
 from podium.operators import catalog as cat
 from podium.operators import players as pl
 from podium.operators import records as rec
-from podium.operators import reports, scoring, standings, stats
+from podium.operators import form, reports, scoring, standings, stats
 from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
@@ -314,6 +314,14 @@ def team_campaign_points(spark: SparkSession, base: str) -> DataFrame:
     return standings.team_campaign_points(players, catalog, scored)
 
 
+def team_form(spark: SparkSession, base: str) -> DataFrame:
+    """Each team's points per campaign at the end of every week with new records."""
+    inputs, players, catalog = _catalog(spark, base)
+    weekly = store(form.weekly_seconds(inputs.record_feed, players, catalog),
+                   f"{run_dir(spark, 'team_form')}/weekly_seconds")
+    return form.team_form(weekly, players, catalog)
+
+
 def team_mvp(spark: SparkSession, base: str) -> DataFrame:
     """Each team's top scorer per campaign."""
     p = _Prepared(spark, base)
