@@ -5,7 +5,8 @@ stands for the set. In each of several independent trees all documents start at
 root; at every node some token positions are chosen, and a document goes to the child
 that its token at such a position names. Similar documents share most tokens, so they
 keep meeting while others part. Nodes that are small enough are compared exhaustively;
-larger ones branch on.
+larger ones branch on, and their documents go through more trees to make up for the pairs
+that part on the way.
 
 Documents with equal sets are one class from the start. Candidates from the trees group
 the classes into clusters, and inside a cluster the full sets decide each link.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ TOKENS = 128
 WORD_BYTES = ~byte_set((0x09, 0x0D), (0x20, 0x20))
 FIRST_DEPTH, MOST_DEPTH = 2, 12
 NODE_ROWS = 4_000
+#: Of the pairs that may be missed, the share that may never meet at the first depth.
+FIRST_MISSED = 0.8
 CLUSTER_BYTES = 16 << 20
 _FACTORS = mix(np.arange(1000, 1000 + TOKENS, dtype=np.uint64)) | np.uint64(1)
 
@@ -124,20 +128,31 @@ def _children(tokens: np.ndarray, nodes: np.ndarray, similarity: float
     return np.concatenate(rows), np.concatenate(children)
 
 
-def tree_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Trees needed for two documents of just that similarity to meet with chance ``recall``."""
-    meet = 1.0
-    for _ in range(FIRST_DEPTH):
-        meet = 1 - (1 - similarity * meet) * (1 - (1 / similarity - 1) * similarity * meet)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+def tree_count(similarity: float, missed: float, depth: int) -> int:
+    """Trees after which two documents of just that similarity have not met with chance ``missed``.
 
-
-def _first_nodes(classes: DataFrame, trees: int, similarity: float) -> DataFrame:
-    """(node, id) of every class in the first compared level of every tree."""
+    They meet in a tree when they share a node at ``depth``. The share of equal tokens in their
+    signatures scatters around the similarity, so the chance is a mean over all such shares.
+    """
+    equal = np.arange(TOKENS + 1)
+    weight = np.array([math.comb(TOKENS, int(k)) * similarity**int(k) * (1 - similarity)**(TOKENS - int(k))
+                       for k in equal])
+    meet = np.ones(TOKENS + 1)
+    for _ in range(depth):
+        onward = equal / TOKENS * meet
+        meet = 1 - (1 - onward) * (1 - (1 / similarity - 1) * onward)
+    trees = 1
+    while (weight * (1 - meet)**trees).sum() > missed:
+        trees += 1
+    return trees
+
+
+def _first_nodes(classes: DataFrame, trees: range, similarity: float) -> DataFrame:
+    """(node, id) of every class in the first compared level of the given trees."""
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, ids = _tokens(batch.column("tokens")), batch.column("id").to_numpy()
-            for tree in range(trees):
+            for tree in trees:
                 rows = np.arange(len(ids))
                 nodes = np.full(len(ids), mix(np.array([tree + 1], np.uint64))[0])
                 for _ in range(FIRST_DEPTH):
@@ -254,6 +269,38 @@ def _full_test(similarity: float, words: int) -> Callable[[pa.Table], Callable]:
     return compare
 
 
+def _candidates(classes: DataFrame, folder: str, similarity: float, recall: float,
+                node_rows: int) -> DataFrame:
+    """Links (a, b) that connect the classes whose signatures are similar.
+
+    Few trees are enough for pairs compared at the first depth. Each level further down loses
+    pairs, so the classes in nodes that branch on take part in more trees: as many as pairs
+    need that are compared only at the deepest level reached.
+    """
+    found, taking, trees, deepest = [], classes, 0, FIRST_DEPTH
+    wanted = tree_count(similarity, FIRST_MISSED * (1 - recall), FIRST_DEPTH)
+    while trees < wanted:
+        nodes = _first_nodes(taking, range(trees, wanted), similarity)
+        for depth in range(FIRST_DEPTH, MOST_DEPTH + 1):
+            sizes = nodes.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1")
+            nodes = store(nodes.join(sizes, "node").join(classes, "id"), f"{folder}/nodes-{trees}-{depth}")
+            small = nodes if depth == MOST_DEPTH else nodes.where(F.col("rows") <= node_rows)
+            found.append(_links(_in_blocks(small.drop("rows"), "node", F.lit(1), node_rows),
+                                "tokens", _sketch_test(similarity)))
+            deepest = max(deepest, depth)
+            large = nodes.where(F.col("rows") > node_rows)
+            if depth == MOST_DEPTH or large.isEmpty():
+                break
+            if trees == 0 and depth == FIRST_DEPTH:
+                taking = store(classes.join(large.select("id").distinct(), "id", "left_semi"),
+                               f"{folder}/crowded")
+            nodes = _next_nodes(large, similarity)
+        trees = wanted
+        if deepest > FIRST_DEPTH:
+            wanted = tree_count(similarity, (1 - FIRST_MISSED) * (1 - recall), deepest)
+    return reduce(DataFrame.union, found)
+
+
 @contextmanager
 def filtered_joins(spark: SparkSession) -> Iterator[None]:
     """Let Spark filter the larger side of a join by a Bloom filter of the smaller one at any size."""
@@ -289,20 +336,7 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
                     .where("n_shingles > 0").dropDuplicates(["doc_id"])
                     .select(F.col("doc_id").alias("id"), "tokens"), f"{folder}/classes")
 
-    nodes, found = _first_nodes(classes, tree_count(similarity, recall), similarity), []
-    for depth in range(FIRST_DEPTH, MOST_DEPTH + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1")
-        nodes = store(nodes.join(sizes, "node").join(classes, "id"), f"{folder}/nodes-{depth}")
-        small = nodes if depth == MOST_DEPTH else nodes.where(F.col("rows") <= node_rows)
-        found.append(_links(_in_blocks(small.drop("rows"), "node", F.lit(1), node_rows),
-                            "tokens", _sketch_test(similarity)))
-        large = nodes.where(F.col("rows") > node_rows)
-        if depth == MOST_DEPTH or large.isEmpty():
-            break
-        nodes = _next_nodes(large, similarity)
-    candidates = found[0]
-    for other in found[1:]:
-        candidates = candidates.union(other)
+    candidates = _candidates(classes, folder, similarity, recall, node_rows)
     clusters = store(connected_components(candidates), f"{folder}/clusters")
 
     # Few documents are in a cluster; a Bloom filter of their ids keeps other texts from moving.

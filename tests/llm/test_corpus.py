@@ -243,6 +243,17 @@ def test_near_duplicate_components_match_brute_force(spark, limits):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_borderline_copies_among_shared_boilerplate_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near, "MOST_DEPTH", 4)  # a few levels show the effect
+    shared, texts = prose(1, 85), {}
+    for k in range(800):
+        own = prose(1_000 + k, 15).split()
+        texts[k] = " ".join([shared, *own])
+        texts[1_000 + k] = " ".join([shared, *own[:10], *prose(5_000 + k, 5).split()])
+    found = near.group_near_duplicates(documents(spark, texts), similarity=0.9, node_rows=100).collect()
+    assert {r.doc_id: r.component_id for r in found} == {key: key % 1_000 for key in texts}
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("limits", [{}, {"anchor_strings": 60}])
 def test_repeated_passages_match_brute_force(spark, keep_first, limits):
