@@ -2,8 +2,8 @@
 
 Each text starts a worklist of layers. A layer is scanned, then unwrapped: percent
 escapes and ``\\uXXXX`` escapes are decoded in place, base64 runs are decoded on
-their own, and gzip or zlib data inside them is unpacked. Each new layer joins the
-worklist until none is new; a layer seen before is not opened again, so encodings
+their own, and gzip or zlib data inside them is unpacked, in pieces if it is large. Each
+new layer joins the worklist until none is new; a layer seen before is not opened again, so encodings
 that lead back to themselves end. Every layer knows which stretch of the original
 text each of its characters came from, so findings are reported as spans of the
 original.
@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,10 @@ PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
-#: A packed layer larger than this many bytes is not opened but counted as unopened.
-MAX_LAYER_BYTES = 1 << 26
+#: Packed data is unpacked and scanned in pieces of about this many bytes.
+PIECE_BYTES = 1 << 22
+#: Characters that no credential and no encoding contains, so a text can be cut after them.
+BREAKS = [bytes([c]) for c in b"\n\r\t,;()<>[]{}|&#*!?@$^~`"]
 
 
 def scan_text(text: str) -> list[tuple[int, int, int]]:
@@ -55,12 +59,10 @@ class Layer:
 
 
 def _decode_escapes(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
-    """The layer with every run of escapes replaced by its text; None if nothing could be."""
+    """The layer with every run of escapes replaced by its text; None if there is none."""
     texts, starts, ends, at = [], [], [], 0
     for run in pattern.finditer(layer.text):
         decoded = decode(run[0])
-        if decoded is None:
-            continue
         texts += [layer.text[at:run.start()], decoded]
         starts += [layer.starts[at:run.start()],
                    np.full(len(decoded), layer.starts[run.start()])]
@@ -72,89 +74,153 @@ def _decode_escapes(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
                  np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _percent(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(run: str) -> str:
+    return bytes.fromhex(run.replace("%", "")).decode(errors="replace")
 
 
-def _unicode(run: str) -> str | None:
-    try:
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
+def _unicode(run: str) -> str:
+    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", errors="replace")
+
 
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2
+                                      and (data[0] * 256 + data[1]) % 31 == 0)
 
-def _unpack(data: bytes, max_bytes: int) -> tuple[bytes | None, bool]:
-    """Unpacked gzip or zlib data, or the data itself; and whether it was too large to open."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2
-                                       and (data[0] * 256 + data[1]) % 31 == 0):
-        return data, False
-    unpacker = zlib.decompressobj(wbits=47)
+
+def _up_to_damage(unpacker, data: bytes) -> bytes:
+    """What can be unpacked of data that is known to be damaged."""
+    out = []
     try:
-        unpacked = unpacker.decompress(data, max_bytes)
+        for k in range(len(data)):
+            out.append(unpacker.decompress(data[k:k + 1]))
     except zlib.error:
-        return None, False
-    return (None, True) if unpacker.unconsumed_tail else (unpacked, False)
+        pass
+    return b"".join(out)
+
+
+def _unpack(pieces: Iterator[bytes], piece_bytes: int, broken: list[bool]) -> Iterator[bytes]:
+    """The content of all gzip or zlib members, one after the other, in pieces.
+
+    What follows the members comes as it is, and so does the rest of a member that breaks off,
+    which is noted in ``broken``.
+    """
+    rest = next(pieces, b"")
+    while rest:
+        while len(rest) < 3 and (more := next(pieces, b"")):
+            rest += more
+        if not _is_packed(rest):
+            yield rest
+            yield from pieces
+            return
+        unpacker, given, any_out = zlib.decompressobj(wbits=47), rest, False
+        while not unpacker.eof:
+            before = unpacker.copy()
+            try:
+                out, damaged = unpacker.decompress(rest, piece_bytes), False
+            except zlib.error:
+                out, damaged = _up_to_damage(before, rest), True
+            any_out |= bool(out)
+            if out:
+                yield out
+            if not damaged and not unpacker.eof:
+                rest = unpacker.unconsumed_tail
+                if not rest and len(out) < piece_bytes:
+                    rest = next(pieces, b"")
+                    given, damaged = rest or given, not rest
+            if damaged:
+                if any_out:
+                    broken.append(True)
+                yield b"\n" + given if any_out else given
+                yield from pieces
+                return
+        rest = unpacker.unused_data or next(pieces, b"")
 
 
-def _inner_text(run: str, max_bytes: int) -> tuple[str | None, bool]:
-    """The text that a base64 run holds, through any compression; None if it holds none."""
+def _inner_data(run: str, piece_bytes: int, broken: list[bool]) -> Iterator[bytes]:
+    """The data that a base64 run holds, through any compression, in pieces."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     body = body[:len(body) - (len(body) % 4 == 1)]
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        first = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None, False
-    while True:
-        unpacked, too_large = _unpack(data, max_bytes)
-        if unpacked is None:
-            return None, too_large
-        if unpacked == data:
-            break
-        data = unpacked
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None, False
-    return (text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text)
-            else None), False
+        return iter(())
+    pieces, seen = iter(()), set()
+    while _is_packed(first) and first not in seen:
+        seen.add(first)
+        pieces = _unpack(chain([first], pieces), piece_bytes, broken)
+        start, size = [], 0
+        while size <= piece_bytes and (piece := next(pieces, b"")):
+            start.append(piece)
+            size += len(piece)
+        first = b"".join(start)
+        if size <= piece_bytes:
+            pieces = iter(())
+    return chain([first], pieces)
+
+
+def _stretches(pieces: Iterator[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """The same data, cut only where no credential or encoding can go on."""
+    kept, size = [], 0
+    for piece in pieces:
+        if size >= piece_bytes and (cut := max(map(piece.rfind, BREAKS)) + 1):
+            yield b"".join([*kept, piece[:cut]])
+            kept, size, piece = [], 0, piece[cut:]
+        kept.append(piece)
+        size += len(piece)
+    yield b"".join(kept)
+
+
+def _readings(data: bytes) -> str:
+    """The data as text, odd bytes replaced; with zero bytes in it, also read as UTF-16."""
+    texts = [data.decode(errors="replace")]
+    if b"\0" in data:
+        texts += [data[skip:].decode(code, errors="replace")
+                  for code in ("utf-16-le", "utf-16-be") for skip in (0, 1)]
+    return "\n".join(texts)
+
 
+def _inner_layers(layer: Layer, piece_bytes: int, broken: list[bool]) -> Iterator[Layer]:
+    """The layers directly inside a layer; large ones in several pieces."""
+    for mark, pattern, decode in (("%", PERCENT, _percent), ("\\u", UNICODE, _unicode)):
+        if mark in layer.text and (new := _decode_escapes(layer, pattern, decode)):
+            yield new
+    for run in BASE64.finditer(layer.text):
+        start, end = layer.starts[run.start()], layer.ends[run.end() - 1]
+        for data in _stretches(_inner_data(run[0], piece_bytes, broken), piece_bytes):
+            text = _readings(data)
+            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
-def scan_layers(text: str, max_bytes: int = MAX_LAYER_BYTES
+
+def _layer_key(layer: Layer) -> tuple[bytes, int, int]:
+    digest = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest()
+    return digest, int(layer.starts[0]), int(layer.ends[-1])
+
+
+def scan_layers(text: str, piece_bytes: int = PIECE_BYTES
                 ) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], int, int]:
-    """(plain spans, all spans, layers opened, layers too large to open) of a text."""
+    """(plain spans, all spans, layers opened, packed layers that break off) of a text."""
     base = scan_text(text)
-    found = set(base)
-    opened = unopened = 0
+    found, broken = set(base), []
+    opened = 0
     if not (PERCENT.search(text) or UNICODE.search(text) or BASE64.search(text)):
         return base, base, 0, 0
     places = np.arange(len(text) + 1)
-    work = [Layer(text, places[:-1], places[1:])]
-    seen = {(text, 0, len(text))}
+    whole = Layer(text, places[:-1], places[1:])
+    # Each layer's inner ones are made as they are needed, so few are in memory at once.
+    work, seen = [_inner_layers(whole, piece_bytes, broken)], {_layer_key(whole)}
     while work:
-        layer = work.pop()
-        inner = [_decode_escapes(layer, PERCENT, _percent) if "%" in layer.text else None,
-                 _decode_escapes(layer, UNICODE, _unicode) if "\\u" in layer.text else None]
-        for run in BASE64.finditer(layer.text):
-            decoded, too_large = _inner_text(run[0], max_bytes)
-            unopened += too_large
-            if decoded:
-                start, end = layer.starts[run.start()], layer.ends[run.end() - 1]
-                inner.append(Layer(decoded, np.full(len(decoded), start), np.full(len(decoded), end)))
-        for new in inner:
-            if new is None or not new.text:
-                continue
-            key = (new.text, int(new.starts[0]), int(new.ends[-1]))
-            if key in seen:
-                continue
-            seen.add(key)
-            opened += 1
-            work.append(new)
-            found.update((int(new.starts[start]), kind, int(new.ends[end - 1]))
-                         for start, kind, end in scan_text(new.text))
-    return base, sorted(found), opened, unopened
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+            continue
+        if not new.text or (key := _layer_key(new)) in seen:
+            continue
+        seen.add(key)
+        opened += 1
+        work.append(_inner_layers(new, piece_bytes, broken))
+        found.update((int(new.starts[start]), kind, int(new.ends[end - 1]))
+                     for start, kind, end in scan_text(new.text))
+    return base, sorted(found), opened, len(broken)
 
 
 def redact(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
@@ -169,15 +235,16 @@ def redact(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
 
 
 def scan_secrets(documents: DataFrame, mark: str = "[redacted]",
-                 max_layer_bytes: int = MAX_LAYER_BYTES) -> DataFrame:
+                 piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Credentials in every document, one row per input row.
 
     ``documents`` needs doc_id and text; other columns are ignored. Returns doc_id,
     ``base`` and ``found`` (arrays of kind, start and end, in code points, end
     exclusive, ordered by start, then kind: the plain findings, and those plus the
-    findings inside decoded layers), ``layers`` opened, ``unopened`` layers (larger
-    than ``max_layer_bytes``) and ``redacted``, the text with ``mark`` in place of
-    all findings, or null where there is none. A null text is scanned as empty;
+    findings inside decoded layers), ``layers`` opened, ``unopened`` (packed layers that
+    break off, scanned as far as they can be read) and ``redacted``, the text with
+    ``mark`` in place of all findings, or null where there is none. Packed layers are
+    read to their end, however large, in pieces of about ``piece_bytes``. A null text is scanned as empty;
     repeated rows give repeated results.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,7 +252,7 @@ def scan_secrets(documents: DataFrame, mark: str = "[redacted]",
             rows = []
             for text in batch["text"]:
                 text = text if isinstance(text, str) else ""
-                base, found, layers, unopened = scan_layers(text, max_layer_bytes)
+                base, found, layers, unopened = scan_layers(text, piece_bytes)
                 named = [[{"kind": KINDS[kind], "start": start, "end": end}
                           for start, kind, end in spans] for spans in (base, found)]
                 rows.append((*named, layers, unopened, redact(text, found, mark) if found else None))

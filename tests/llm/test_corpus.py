@@ -96,9 +96,27 @@ def test_secret_spans_match_plain_patterns_and_are_cut_out(spark):
     assert scan_secrets(documents(spark, {})).count() == 0
 
 
-def test_oversized_layers_are_counted():
-    packed = base64.b64encode(zlib.compress(b"a" * 100_000)).decode()
-    assert scan_layers(packed, max_bytes=1_000)[3] == 1
+@pytest.mark.parametrize("data", [
+    zlib.compress(b"a" * 100_000 + b"\n" + PLAIN.encode()),
+    zlib.compress(b"a, " * 50_000 + PLAIN.encode() + b", b" * 50_000),
+    gzip.compress(b"first\n") + gzip.compress(PLAIN.encode()),
+    gzip.compress(gzip.compress(b"a, " * 9_000) + gzip.compress(PLAIN.encode())),
+    b"\x1b[31m" + PLAIN.encode() + b"\x1b[0m",
+    b"caf\xe9 " + PLAIN.encode(),
+    PLAIN.encode("utf-16"),
+    PLAIN.encode("utf-16-be"),
+])
+def test_large_joined_and_odd_layers_are_scanned(data):
+    text = f"see {base64.b64encode(data).decode()} there"
+    base, found, _, unopened = scan_layers(text, 1_000)
+    assert (4, 0, len(text) - 6) in set(found) - set(base) and not unopened
+
+
+def test_packed_layers_that_break_off_are_scanned_and_counted():
+    # Made up: the data lacks its last bytes.
+    packed = base64.b64encode(gzip.compress(f"{PLAIN}\n".encode())[:-6]).decode()
+    _, found, _, unopened = scan_layers(packed)
+    assert found and unopened == 1
 
 
 # --- packing ----------------------------------------------------------------------------------
