@@ -262,7 +262,7 @@ def test_near_duplicate_components_match_brute_force(spark, limits):
 
 
 def test_borderline_copies_among_shared_boilerplate_are_linked(spark, monkeypatch):
-    monkeypatch.setattr(near, "MOST_DEPTH", 4)  # a few levels show the effect
+    monkeypatch.setattr(near, "MOST_DEPTH", 4)  # fewer levels keep the test short
     shared, texts = prose(1, 85), {}
     for k in range(800):
         own = prose(1_000 + k, 15).split()
