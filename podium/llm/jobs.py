@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.byte_bpe import decode_tokens, encode_texts
 from podium.llm.contamination import find_contamination
+from podium.llm.filter_audit import audit_filters, flag_documents
 from podium.llm.language import predict_languages, train_languages
 from podium.llm.near_duplicates import group_near_duplicates
 from podium.llm.packing import pack_documents
@@ -15,6 +18,7 @@ from podium.llm.quality import score_quality, train_quality
 from podium.llm.repeated_passages import remove_repeats
 from podium.llm.secret_scan import KINDS, scan_secrets
 from podium.llm.top_k import nearest_vectors
+from podium.llm.vector_codes import compress_vectors
 from podium.llm.warc_archive import read_archive, write_archive
 from podium.session import run_dir
 
@@ -104,3 +108,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order."""
+    return audit_filters(flag_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as byte-level BPE ids and decoded again; the ranks are in $TOKENIZER_DIR."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_texts(read_table(spark, folder, "documents"), ranks_file)
+    return decode_tokens(encoded.drop("starts"), ranks_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook places, with its error and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.equal_null(coded["label"], by_label["label"])).select(
+        "vec_id", F.array_join(F.transform("code", lambda place: F.lower(F.lpad(F.hex(place), 2, "0"))), "")
+        .alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
