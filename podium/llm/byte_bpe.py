@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -48,7 +48,9 @@ STARTS = {OTHER: OTHERS, LETTER: LETTERS, NUMBER: NUMBERS, SPACE: SPACES, BLANK:
 #: Stands for the end of a text, behind all code points. A run of white space goes on to it.
 END = 0x110000
 CHUNK_BYTES = 1 << 20
-KEPT_PIECES = 1 << 19
+KEPT_PIECES = 1 << 17
+#: Texts and tokens are handled, and handed on, about this many at a time.
+BATCH_BYTES = 4 << 20
 KEPT_PIECE_BYTES = 64
 
 
@@ -243,18 +245,22 @@ class Vocabulary:
         self.places = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(sorted(self.ranks, key=self.ranks.get)), np.uint8)
         self.single = np.array([self.ranks[bytes([byte])] for byte in range(256)])
-        pairs = sorted((left * self.none + right, rank) for token, rank in self.ranks.items()
-                       for cut in range(1, len(token))
-                       if (left := self.ranks.get(token[:cut])) is not None
-                       and (right := self.ranks.get(token[cut:])) is not None)
-        self.pairs, self.pair_ranks = np.array(pairs, np.int64).T
         self.kept: dict[bytes, tuple[int, ...]] = {}
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that merge, as one sorted number each, and the ranks of the results."""
+        found = np.fromiter(chain.from_iterable(
+            (left * self.none + right, rank) for token, rank in self.ranks.items() for cut in range(1, len(token))
+            if (left := self.ranks.get(token[:cut])) is not None
+            and (right := self.ranks.get(token[cut:])) is not None), np.int64).reshape(-1, 2)
+        return tuple(found[found[:, 0].argsort()].T)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens; ``none`` where they do not merge."""
-        pair = left * self.none + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.pair_ranks[at], self.none)
+        pair, (pairs, ranks) = left * self.none + right, self.pairs
+        at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        return np.where(pairs[at] == pair, ranks[at], self.none)
 
     def merge_together(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """What ``merge_pairs`` gives for each piece; all pieces merge one pair at a time, in step."""
@@ -309,13 +315,14 @@ class Vocabulary:
                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts end to end, where each token starts in ``data``, and the texts' borders."""
         found = [np.zeros(0, np.int32)]
-        for first, last in text_groups(offsets):
-            group = data[offsets[first]:offsets[last]]
-            starts = piece_starts(group, offsets[first:last + 1] - offsets[first], classes)
-            chosen, which = equal_pieces(group, np.append(starts, len(group)))
-            raw, stops = group.tobytes(), np.append(starts[1:], len(group))
+        borders = np.append(piece_starts(data, offsets, classes), len(data))
+        for first, last in text_groups(borders):
+            own = borders[first:last + 1] - borders[first]
+            group = data[borders[first]:borders[last]]
+            chosen, which = equal_pieces(group, own)
+            raw = group.tobytes()
             encoded = self.encode([raw[start:stop]
-                                   for start, stop in zip(starts[chosen].tolist(), stops[chosen].tolist())])
+                                   for start, stop in zip(own[chosen].tolist(), own[chosen + 1].tolist())])
             counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
             flat = np.fromiter(chain.from_iterable(encoded), np.int32)
             found.append(gather(flat, (np.cumsum(counts) - counts)[which], counts[which]))
@@ -348,12 +355,14 @@ def encode_texts(documents: DataFrame, ranks_file: str) -> DataFrame:
         vocabulary, classes = load_vocabulary(ranks_file), character_classes()
         for batch in batches:
             data, offsets = flat_texts(batch.column("text"))
-            ids, starts, borders = vocabulary.encode_texts(data, offsets, classes)
-            starts -= np.repeat(offsets[:-1], np.diff(borders))
-            borders = pa.array(borders, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(borders, pa.array(ids)),
-                 pa.ListArray.from_arrays(borders, pa.array(starts, pa.int32()))], ["doc_id", "ids", "starts"])
+            for first, last in text_groups(offsets, BATCH_BYTES):
+                own = offsets[first:last + 1] - offsets[first]
+                ids, starts, borders = vocabulary.encode_texts(data[offsets[first]:offsets[last]], own, classes)
+                starts -= np.repeat(own[:-1], np.diff(borders))
+                borders = pa.array(borders, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[first:last], pa.ListArray.from_arrays(borders, pa.array(ids)),
+                     pa.ListArray.from_arrays(borders, pa.array(starts, pa.int32()))], ["doc_id", "ids", "starts"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
@@ -368,14 +377,16 @@ def decode_tokens(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(ranks_file)
         for batch in batches:
-            lists = batch.column("ids")
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, borders = vocabulary.decode(lists.flatten().to_numpy(zero_copy_only=False),
-                                              np.append(0, np.cumsum(counts)))
-            decoded = pa.Array.from_buffers(pa.large_binary(), len(lists),
-                                            [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            counts = batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            borders = np.append(0, np.cumsum(counts))
+            for first, last in text_groups(borders, BATCH_BYTES // 4):
+                rows = batch.slice(first, last - first)
+                data, ends = vocabulary.decode(rows.column("ids").flatten().to_numpy(zero_copy_only=False),
+                                               borders[first:last + 1] - borders[first])
+                decoded = pa.Array.from_buffers(pa.large_binary(), len(rows),
+                                                [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([*rows.columns, decoded.cast(pa.binary())],
+                                                 [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes if name != "decoded")
     return encoded.drop("decoded").mapInArrow(decode, f"{fields}, decoded binary")
