@@ -15,7 +15,7 @@ from podium.functions import map_level as level_of
 from podium.operators import catalog as cat
 from podium.operators import players as pl
 from podium.operators import records as rec
-from podium.operators import form, reports, scoring, standings, stats
+from podium.operators import form, history, pace, reports, scoring, standings, stats, targets
 from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
@@ -251,6 +251,24 @@ def sort_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return scoring.sort_leaderboard(_Prepared(spark, base).scored)
 
 
+def points_in_reach(spark: SparkSession, base: str) -> DataFrame:
+    """For each player and map with more points to earn, the time that would earn them."""
+    return targets.points_in_reach(_Prepared(spark, base).scored)
+
+
+def record_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every league record ever set on a catalog map, with how long it held."""
+    inputs, players, catalog = _catalog(spark, base)
+    attempts = store(history.league_attempts(inputs.record_feed, players, catalog),
+                     f"{run_dir(spark, 'record_history')}/attempts")
+    return history.record_history(attempts)
+
+
+def player_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Every league player's pace, comparable although they raced different maps."""
+    return pace.fit_paces(restrict_records(spark, base), run_dir(spark, "player_pace")).players
+
+
 # Map stats ---------------------------------------------------------------
 
 def map_best_record(spark: SparkSession, base: str) -> DataFrame:
@@ -367,8 +385,6 @@ def league_run(spark: SparkSession, base: str) -> DataFrame:
     tables = league_tables(spark, read_inputs(spark, base), run_dir(spark, "league"))
     return tables.map_records.select(*_RECORD_COLUMNS)
 
-
-
 # Sinks -------------------------------------------------------------------
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -380,6 +396,12 @@ def sink_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_csv_table(spark, path, schemas.MAP_STATS)
 
 
+def database_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The database type of every published column, measured on one full run."""
+    from podium.sinks.column_types import database_columns as measure
+    return measure(league_tables(spark, read_inputs(spark, base), run_dir(spark, "league")).published())
+
+
 def sink_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Snapshots of the scored records and the map summary under a run label, counted back."""
     import datetime as dt

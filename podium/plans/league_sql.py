@@ -33,8 +33,10 @@ _LEADERBOARD = ("map_id, record_time, player_id, source, campaign_pos, map_pos,
 
 
 def league_ctes(official_limit: int | None = None, club_limit: int | None = None,
-                favorites_limit: int | None = None, max_maps: int | None = None) -> str:
+                favorites_limit: int | None = None, max_maps: int | None = None,
+                fetched_before: str | None = None) -> str:
     """The shared chain: players, catalog, current records, scored records."""
+    landed = f"AND fetched_at < TIMESTAMPTZ '{fetched_before}'" if fetched_before else ""
     official_where = f"WHERE list_pos < {official_limit}" if official_limit is not None else ""
     club_where = f"AND result_pos < {club_limit}" if club_limit is not None else ""
     favorites_src = (f"(SELECT * FROM favorites ORDER BY list_pos LIMIT {favorites_limit})"
@@ -104,7 +106,7 @@ usable AS (
   SELECT mapId AS map_id, accountId AS account_id, recordScore.time AS record_time,
          medal AS record_medal, "timestamp" AS ts_text, timezone('UTC', fetched_at) AS fetched_at
   FROM record_feed
-  WHERE mapId IS NOT NULL AND accountId IS NOT NULL AND recordScore.time IS NOT NULL
+  WHERE mapId IS NOT NULL AND accountId IS NOT NULL AND recordScore.time IS NOT NULL {landed}
 ),
 current AS (
   SELECT map_id, account_id, record_time, record_medal, {_parse('ts_text')} AS set_at,
@@ -353,3 +355,48 @@ SELECT c.map_name, c.campaign, NULLIF(coalesce(g.username, ''), '') AS username,
        g.multi_user, g.untied, NULLIF(coalesce(g.points_str, ''), '') AS points_str
 FROM catalog c LEFT JOIN group_stats g ON g.map_name = c.map_name AND g.campaign = c.campaign
 """
+
+RECORD_HISTORY_SQL = PRELUDE + f"""
+, attempts AS (
+  SELECT map_id, {_parse('ts_text')} AS set_at, record_time, account_id FROM usable u
+  WHERE EXISTS (SELECT 1 FROM players p WHERE p.player_id = u.account_id)
+    AND EXISTS (SELECT 1 FROM catalog c WHERE c.map_id = u.map_id)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY map_id, set_at ORDER BY record_time, account_id) AS place,
+         min(record_time) OVER (PARTITION BY map_id ORDER BY set_at
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS to_beat
+  FROM attempts WHERE set_at IS NOT NULL
+)
+SELECT map_id, set_at, account_id AS player_id, record_time, to_beat - record_time AS improvement,
+       lead(set_at) OVER (PARTITION BY map_id ORDER BY set_at) AS held_until
+FROM ranked WHERE place = 1 AND (to_beat IS NULL OR record_time < to_beat)"""
+
+# A record's target is tried out: every second that holds a row of the map, against the other players' rows.
+POINTS_IN_REACH_SQL = PRELUDE + """
+, timed AS (
+  SELECT map_id, player_id, record_time, points, CAST(floor(record_time / 1000) AS BIGINT) AS second
+  FROM scored
+),
+sizes AS (SELECT map_id, least(count(*), 3) AS most FROM timed GROUP BY map_id),
+seconds AS (SELECT map_id, second, count(*) AS in_second FROM timed GROUP BY map_id, second),
+tries AS (SELECT s.map_id, s.second, coalesce(sum(o.in_second), 0) AS ahead
+          FROM seconds s LEFT JOIN seconds o ON o.map_id = s.map_id AND o.second < s.second GROUP BY ALL)
+SELECT t.map_id, t.player_id, t.record_time, t.points, CAST(max(r.second) * 1000 + 999 AS BIGINT) AS target_time,
+       CAST(min(greatest(most - ahead, 0)) AS BIGINT) AS target_points
+FROM (SELECT DISTINCT * FROM timed) t JOIN sizes z ON z.map_id = t.map_id
+JOIN tries r ON r.map_id = t.map_id AND r.second < t.second AND greatest(most - ahead, 0) > t.points
+GROUP BY ALL"""
+
+
+def run_changes_sql(fetched_before: str) -> str:
+    """Changes from the run of the rows fetched before an instant to the run of all rows."""
+    def records(chain: str) -> str:
+        return f"({chain} SELECT DISTINCT map_id, player_id, record_time, points FROM scored)"
+
+    return f"""
+SELECT coalesce(o.map_id, n.map_id) AS map_id, coalesce(o.player_id, n.player_id) AS player_id,
+       o.record_time AS old_time, n.record_time AS new_time, o.points AS old_points, n.points AS new_points
+FROM {records(league_ctes(fetched_before=fetched_before))} o
+FULL JOIN {records(PRELUDE)} n ON n.map_id = o.map_id AND n.player_id = o.player_id
+WHERE o.record_time IS DISTINCT FROM n.record_time OR o.points IS DISTINCT FROM n.points"""

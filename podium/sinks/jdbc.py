@@ -50,8 +50,9 @@ def sink_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str]
               batch_size: int = 10_000) -> PublishResult:
     """Replace each named table at ``url``; stop and report at the first error.
 
-    String columns are created as the dialect's unbounded text type, so long
-    points lists fit.
+    Tables are created with the dialect's default text type. Where that is bounded, as in
+    Oracle, create the tables first from :mod:`podium.sinks.column_types` and pass the
+    property ``truncate: "true"``: the tables then keep their columns, and long points lists fit.
     """
     bad = unsupported_columns(tables)
     if bad:

@@ -39,6 +39,8 @@ CASES = {
     "field_size_penalty": (jobs.field_size_penalty, sql.FIELD_SIZE_PENALTY_SQL, False),
     "rank_by_second": (jobs.rank_by_second, sql.RANK_BY_SECOND_SQL, False),
     "sort_leaderboard": (jobs.sort_leaderboard, sql.SORT_LEADERBOARD_SQL, False),
+    "points_in_reach": (jobs.points_in_reach, sql.POINTS_IN_REACH_SQL, False),
+    "record_history": (jobs.record_history, sql.RECORD_HISTORY_SQL, False),
     "map_best_record": (jobs.map_best_record, sql.MAP_BEST_RECORD_SQL, False),
     "map_points_str": (jobs.map_points_str, sql.MAP_POINTS_STR_SQL, False),
     "map_runner_up": (jobs.map_runner_up, sql.MAP_RUNNER_UP_SQL, False),
