@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -200,9 +201,14 @@ def test_benchmark_hits_match_brute_force(spark, block_bytes):
              2: None, 3: "", 4: "x, only-FIVE words é here. aa", 5: "aa " * 40, 6: prose(3, 400),
              7: " ".join(items[2][1].split()[:12])}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = find_contamination(documents(spark, texts), benchmark, block_bytes=block_bytes).collect()
-    assert {r.doc_id: (r.n_words, len(r.hits), r["items"]) for r in found} == {
-        key: brute_force.benchmark_hits(text, items) for key, text in texts.items()}
+    # Rows that repeat an id or have none keep their own results, however many blocks there are.
+    more = {0: texts[1], 5: texts[5], None: texts[0]}
+    given = documents(spark, texts).union(documents(spark, more)).union(documents(spark, {None: texts[6]}))
+    found = find_contamination(given, benchmark, block_bytes=block_bytes).collect()
+    rows = [*texts.items(), *more.items(), (None, texts[6])]
+    assert Counter((r.doc_id, r.n_words, len(r.hits), tuple(r["items"])) for r in found) == Counter(
+        (key, words, hits, tuple(names)) for key, text in rows
+        for words, hits, names in [brute_force.benchmark_hits(text, items)])
     assert find_contamination(documents(spark, texts), benchmark.limit(0)).where("size(hits) > 0").count() == 0
 
 
