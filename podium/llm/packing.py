@@ -12,21 +12,27 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.byte_bpe import character_classes, load_vocabulary
+from podium.llm.text_arrays import flat_texts
 from podium.session import run_dir
 from podium.sources.store import store
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
 END_OF_TEXT = "<|endoftext|>"
+RANKS = "byte_bpe_50k.tiktoken"
+#: Characters of white space in a row from which a text takes the slower, unbounded way.
+LONG_BLANK = 50_000
 # How the vocabulary's byte-level tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -36,12 +42,29 @@ def load_tokenizer(folder: str):
     """The 50,257-id byte-level vocabulary of ``folder``, in its fastest reader."""
     import tiktoken
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+    with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode(text: str, folder: str) -> list[int]:
+    """The ids of a text. The name of the end-of-text token stands for that token.
+
+    The fast reader gives up on very long runs of white space, so texts with one take the
+    way that merges pieces of any length.
+    """
+    if len(text) < LONG_BLANK or not re.search(rf"\s{{{LONG_BLANK}}}", text):
+        tokenizer = load_tokenizer(folder)
+        return (tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text
+                else tokenizer.encode_ordinary(text))
+    vocabulary = load_vocabulary(os.path.join(folder, RANKS))
+    data, offsets = flat_texts(pa.array(text.split(END_OF_TEXT)))
+    ids, _, borders = vocabulary.encode_texts(data, offsets, character_classes())
+    parts = [ids[first:last].tolist() for first, last in zip(borders, borders[1:])]
+    return parts[0] + [token for part in parts[1:] for token in (vocabulary.none, *part)]
+
+
 class RoomTree:
     """Open sequences by room left, with a segment tree to find the tightest that fits."""
 
@@ -98,23 +121,22 @@ def cut_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQU
     A document is the ids of its text and then ``separator``. Only a longer one is
     cut; then its first piece takes what does not fill a whole sequence.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text = text if isinstance(text, str) else ""
-                ids = (tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text
-                       else tokenizer.encode_ordinary(text))
-                ids.append(separator)
-                ids = np.array(ids, "<u4")
+            rows, owner = [], []
+            for number, text in enumerate(batch.column("text")):
+                ids = np.array([*encode(text.as_py() or "", tokenizer_dir), separator], "<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
-                rows += [(doc_id, piece, start, end - start, zlib.crc32(ids[start:end]))
+                rows += [(piece, start, end - start, zlib.crc32(ids[start:end]))
                          for piece, (start, end) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                owner += [number] * (len(cuts) - 1)
+            numbers = np.array(rows, np.int64).reshape(-1, 4).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(numbers[0], pa.int32()),
+                 *[pa.array(column) for column in numbers[1:]]], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
@@ -128,15 +150,19 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str, capacity: int = SEQ
     empty text is one separator token; repeated rows are packed as often as they occur.
     """
     spark = documents.sparkSession
-    pieces = store(cut_documents(documents, tokenizer_dir, capacity), run_dir(spark, "pieces"))
+    # Stored row numbers deal the pieces out evenly, also those of repeated or missing ids.
+    pieces = store(cut_documents(documents, tokenizer_dir, capacity)
+                   .withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "pieces"))
     groups = max(1, -(-pieces.count() // group_pieces))
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        placed = np.array(best_fit(group["length"].tolist(), capacity)).reshape(-1, 2)
-        return group.assign(sequence_id=placed[:, 0] * groups + group["pack_group"].to_numpy(),
-                            offset=placed[:, 1]).drop(columns="pack_group")
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("pack_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long"))
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("row", "ascending")])
+        placed = np.array(best_fit(group["length"].to_pylist(), capacity)).reshape(-1, 2)
+        number = group["pack_group"][0].as_py()
+        return (group.drop_columns(["pack_group", "row"])
+                .append_column("sequence_id", pa.array(placed[:, 0] * groups + number))
+                .append_column("offset", pa.array(placed[:, 1])))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.drop("row").dtypes)
+    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("row"), F.lit(groups)))
+            .groupBy("pack_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long"))

@@ -18,7 +18,7 @@ from podium.llm import near_duplicates as near
 from podium.llm.chat import chat_digests, format_chats, read_chats
 from podium.llm.contamination import find_contamination
 from podium.llm.language import labelled_sample, predict_languages, train_languages
-from podium.llm.packing import END_OF_TEXT, best_fit, cut_documents, load_tokenizer, pack_documents
+from podium.llm.packing import END_OF_TEXT, best_fit, encode, pack_documents
 from podium.llm.quality import score_quality, train_quality
 from podium.llm.repeated_passages import remove_repeats
 from podium.llm.secret_scan import scan_layers, scan_secrets
@@ -149,6 +149,23 @@ def test_packed_pieces_are_the_tokens_of_the_documents(spark):
     assert pack_documents(documents(spark, {}), folder).count() == 0
 
 
+def test_long_runs_of_white_space_are_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("a" + " " * 2_000_000 + "b's", f"\n{END_OF_TEXT}x" + "\t " * 60_000 + END_OF_TEXT):
+        assert encode(text, folder) == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_of_odd_ids_keep_them(spark):
+    rows = [(2 ** 60 + 1, prose(1, 50)), (None, prose(2, 50)), (None, None), (7, "a"), (7, "a")]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), os.environ["TOKENIZER_DIR"],
+                            group_pieces=2).collect()
+    assert Counter(row.doc_id for row in packed) == Counter(key for key, _ in rows)
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(rows)
+
+
 # --- language and quality ---------------------------------------------------------------------
 
 STEMS = {"aa": "ka lo mi ru te", "bb": "sch ung ein pf ät", "cc": "eau que oi é tre"}
