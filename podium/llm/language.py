@@ -9,13 +9,12 @@ smallest share is then dropped for as long as that lowers the penalised likeliho
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ NGRAM_BYTES = (2, 4)
 BUCKETS = 1 << 16
 STRETCH_BYTES = 48
 SAMPLE_PER_LANGUAGE = 2_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)
@@ -51,8 +50,7 @@ def labelled_sample(documents: DataFrame, label: str, rows_per_label: int) -> Da
     of low hashes is twice what is wanted on average, so no task sorts all ids of a label.
     """
     labelled = documents.select("doc_id", label).where(F.col(label).isNotNull())
-    # One row per label: far smaller than the model, which holds a column of counts for each.
-    sizes = F.broadcast(labelled.groupBy(label).agg(F.count("*").alias("size")))
+    sizes = labelled.groupBy(label).agg(F.count("*").alias("size"))
     hashed = F.xxhash64("doc_id")
     low = labelled.join(sizes, label).where(
         (hashed / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * rows_per_label).distinct()
@@ -85,10 +83,15 @@ def train_languages(documents: DataFrame, learn_from: Column | None = None,
             [pa.array(list(counts), pa.string()),
              pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"])
 
-    totals: dict[str, np.ndarray] = {}
+    def add_up(counts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(own.as_buffer(), np.int64) for own in counts.column("counts"))
+        return pa.table({"lang": counts.column("lang")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
     sample = labelled_sample(rows, "lang", rows_per_language).repartition(8)
-    for lang, counts in sample.mapInArrow(count, "lang string, counts binary").collect():
-        totals[lang] = totals.get(lang, 0) + np.frombuffer(counts, np.int64)
+    schema = "lang string, counts binary"
+    # One row per language reaches the driver, a column of the model.
+    totals = {lang: np.frombuffer(counts, np.int64) for lang, counts in
+              sample.mapInArrow(count, schema).groupBy("lang").applyInArrow(add_up, schema).collect()}
     languages = tuple(sorted(totals))
     if not languages:
         return LanguageModel((), np.zeros((len(NGRAM_BYTES) * BUCKETS, 0), np.float32))

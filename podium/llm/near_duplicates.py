@@ -328,7 +328,7 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "near-duplicates")
-    documents = documents.select("doc_id", "text")
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
     signed = store(signatures(documents, words), f"{folder}/signatures")
 
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))

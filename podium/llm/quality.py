@@ -22,8 +22,6 @@ from podium.llm.text_arrays import (BYTE_VALUES, byte_set, find_words, flat_text
 BUCKETS = 1 << 10
 GRAM_BYTES = 3
 SAMPLE_ROWS = 4_000
-#: How fast scores move away from even odds, per standard deviation of the unlabelled totals.
-STEEPNESS = 6.0
 WORD_BYTES = ~byte_set((0x09, 0x0D), (0x20, 0x20))
 CLASSES = np.stack([byte_set((0x41, 0x5A)), byte_set((0x61, 0x7A)), byte_set((0x30, 0x39)),
                     byte_set((0x80, 0xFF)), byte_set((0x20, 0x20)), byte_set((0x0A, 0x0A)),
@@ -75,8 +73,12 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 60,
-                            rate: float = 0.01, decay: float = 1e-3, seed: int = 7) -> np.ndarray:
-    """Weights (the last is the intercept) that minimise the non-negative risk, by Adam steps."""
+                            rate: float = 0.01, decay: float = 0.03, seed: int = 7) -> np.ndarray:
+    """Weights (the last is the intercept) that minimise the non-negative risk.
+
+    Adam steps over small batches keep moving around the minimum, so the weights of the second
+    half of all steps are averaged.
+    """
     random = np.random.default_rng(seed)
     good = np.hstack([good, np.ones((len(good), 1), good.dtype)])
     unlabelled = np.hstack([unlabelled, np.ones((len(unlabelled), 1), good.dtype)])
@@ -84,7 +86,8 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     first, second, step = np.zeros_like(weights), np.zeros_like(weights), 0
     batches = max(1, len(unlabelled) // 256)
     chance = lambda rows: 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-    for _ in range(rounds):
+    average, steps = np.zeros_like(weights), 0
+    for turn in range(rounds):
         for p, u in zip(np.array_split(random.permutation(len(good)), batches),
                         np.array_split(random.permutation(len(unlabelled)), batches)):
             p, u = good[p], unlabelled[u]
@@ -101,7 +104,10 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
             first = 0.9 * first + 0.1 * slope
             second = 0.999 * second + 0.001 * slope**2
             weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return weights
+            if 2 * turn >= rounds:
+                average += weights
+                steps += 1
+    return average / max(steps, 1)
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, learn_from: Column | None = None,
@@ -140,10 +146,6 @@ def train_quality(documents: DataFrame, labels: DataFrame, learn_from: Column |
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
     scaled = (features - mean) / scale
     weights = fit_positive_unlabelled(scaled[known], scaled[~known], float(prior))
-    # The prior says what share of the unlabelled texts is bad: even odds are put there.
-    totals = scaled[~known] @ weights[:-1]
-    middle = np.quantile(totals, 1 - float(prior))
-    weights = np.append(weights[:-1], -middle) * (STEEPNESS / (totals.std() + 1e-6))
     return QualityModel(weights, mean, scale, float(prior))
 
 

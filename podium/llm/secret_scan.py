@@ -12,15 +12,15 @@ original.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 KINDS = ("assign", "access", "hex")
@@ -35,6 +35,12 @@ HEX = re.compile("[0-9a-f]{32,}")
 PERCENT = re.compile("(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The same over several lines.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+[ \t]*\r?\n[ \t]*)+[A-Za-z0-9+/_-]++={0,2}")
+#: Escaped gzip or zlib data; bytes that stand for plain characters may be left unescaped.
+ESCAPED_DATA = re.compile(r"(?:%1[Ff]%8[Bb]|(?:x|%78)(?:%01|%5[Ee]|\^|%9[Cc]|%[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[!-$&-~])+")
+#: How gzip and zlib data begins.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
 #: Packed data is unpacked and scanned in pieces of about this many bytes.
 PIECE_BYTES = 1 << 22
@@ -136,14 +142,21 @@ def _unpack(pieces: Iterator[bytes], piece_bytes: int, broken: list[bool]) -> It
         rest = unpacker.unused_data or next(pieces, b"")
 
 
-def _inner_data(run: str, piece_bytes: int, broken: list[bool]) -> Iterator[bytes]:
-    """The data that a base64 run holds, through any compression, in pieces."""
+def _base64_data(run: str) -> Iterator[bytes]:
+    """What a base64 run may hold. It may follow other letters, so it may begin at any of four places."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    body = body[:len(body) - (len(body) % 4 == 1)]
-    try:
-        first = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return iter(())
+    for skip in range(4):
+        part = body[skip:]
+        part = part[:len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        yield data
+        for start in PACKED.finditer(data):
+            if start.start():
+                yield data[start.start():]
+
+
+def _unpacked(first: bytes, piece_bytes: int, broken: list[bool]) -> Iterator[bytes]:
+    """The data inside any layers of compression, in pieces."""
     pieces, seen = iter(()), set()
     while _is_packed(first) and first not in seen:
         seen.add(first)
@@ -184,11 +197,17 @@ def _inner_layers(layer: Layer, piece_bytes: int, broken: list[bool]) -> Iterato
     for mark, pattern, decode in (("%", PERCENT, _percent), ("\\u", UNICODE, _unicode)):
         if mark in layer.text and (new := _decode_escapes(layer, pattern, decode)):
             yield new
-    for run in BASE64.finditer(layer.text):
+    inner = [(run, _base64_data(run[0])) for run in BASE64.finditer(layer.text)]
+    inner += [(run, _base64_data(re.sub(r"\s+", "", run[0]))) for run in WRAPPED.finditer(layer.text)]
+    # A plus sign may stand for itself or for a blank.
+    inner += [(run, map(unquote_to_bytes, {run[0], run[0].replace("+", " ")}))
+              for run in ESCAPED_DATA.finditer(layer.text)]
+    for run, found in inner:
         start, end = layer.starts[run.start()], layer.ends[run.end() - 1]
-        for data in _stretches(_inner_data(run[0], piece_bytes, broken), piece_bytes):
-            text = _readings(data)
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+        for first in found:
+            for data in _stretches(_unpacked(first, piece_bytes, broken), piece_bytes):
+                text = _readings(data)
+                yield Layer(text, np.full(len(text), start), np.full(len(text), end))
 
 
 def _layer_key(layer: Layer) -> tuple[bytes, int, int]:
@@ -247,20 +266,25 @@ def scan_secrets(documents: DataFrame, mark: str = "[redacted]",
     read to their end, however large, in pieces of about ``piece_bytes``. A null text is scanned as empty;
     repeated rows give repeated results.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    kinds = {"base": pa.list_(span), "found": pa.list_(span), "layers": pa.int32(), "unopened": pa.int32(),
+             "redacted": pa.string()}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                text = text if isinstance(text, str) else ""
+            for text in batch.column("text"):
+                text = text.as_py() or ""
                 base, found, layers, unopened = scan_layers(text, piece_bytes)
                 named = [[{"kind": KINDS[kind], "start": start, "end": end}
                           for start, kind, end in spans] for spans in (base, found)]
                 rows.append((*named, layers, unopened, redact(text, found, mark) if found else None))
-            out = pd.DataFrame(rows, columns=["base", "found", "layers", "unopened", "redacted"])
-            out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *[pa.array(column, own) for column, own in zip(columns, kinds.values())]],
+                ["doc_id", *kinds])
 
-    span = "array<struct<kind string, start long, end long>>"
+    spans = "array<struct<kind string, start long, end long>>"
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
-        scan, f"doc_id {kind}, base {span}, found {span}, layers int, unopened int, redacted string")
+    return documents.select("doc_id", "text").mapInArrow(
+        scan, f"doc_id {kind}, base {spans}, found {spans}, layers int, unopened int, redacted string")

@@ -11,6 +11,8 @@ and ``payloads`` (digest, payload).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +33,17 @@ def header_block(record_type: Column, fields: list[tuple[str, Column]]) -> Colum
                                 *lines), F.lit(LINE + LINE))
 
 
-def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES,
+                  written_at: dt.datetime | None = None) -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into a new archive at ``path``.
 
     A null html is an empty payload; a null url has no target line, and line breaks in a url
     are percent-encoded. Of records with equal payloads of at least ``revisit_bytes``, the one
     with the largest page_id is the response. Rows that repeat a page_id and its payload are
-    equal records; rows without a page_id are left out, as a record needs an id.
+    equal records; rows without a page_id are left out, as a record needs an id. All records
+    carry the date ``written_at``, now if it is not given.
     """
+    date = (written_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"))
     rows = rows.select("*", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("size"))
@@ -49,6 +54,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
     revisits = (F.col("size") >= revisit_bytes) & (F.col("page_id") != F.col("holder"))
     headers = header_block(F.when(revisits, "revisit").otherwise("response"), [
         ("WARC-Record-ID", record_uri(F.col("page_id"))),
+        ("WARC-Date", F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         ("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         ("WARC-Refers-To", F.when(revisits, record_uri(F.col("holder")))),

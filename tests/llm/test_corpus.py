@@ -6,8 +6,10 @@ import base64
 import gzip
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
+from urllib.parse import quote, quote_plus
 
 import numpy as np
 import pytest
@@ -113,6 +115,19 @@ def test_large_joined_and_odd_layers_are_scanned(data):
     assert (4, 0, len(text) - 6) in set(found) - set(base) and not unopened
 
 
+@pytest.mark.parametrize("text", [
+    *[f"https://ex.org/{'files'[:n]}/{base64.b64encode(PLAIN.encode()).decode()}" for n in range(1, 5)],
+    f"https://ex.org/files/{base64.b64encode(gzip.compress(PLAIN.encode())).decode()}",
+    f"?q={quote(gzip.compress(PLAIN.encode()))}",
+    f"?q={quote_plus(zlib.compress(PLAIN.encode() * 9 + bytes(range(256))))}",
+    *["\n".join(textwrap.wrap(base64.b64encode(gzip.compress(bytes(range(256)) + b"\n" + PLAIN.encode())).decode(), n))
+      for n in (64, 70, 75, 76)],
+])
+def test_layers_in_links_escapes_and_wrapped_lines_are_scanned(text):
+    base, found, _, _ = scan_layers(text)
+    assert set(found) - set(base)
+
+
 def test_packed_layers_that_break_off_are_scanned_and_counted():
     # Made up: the data lacks its last bytes.
     packed = base64.b64encode(gzip.compress(f"{PLAIN}\n".encode())[:-6]).decode()
