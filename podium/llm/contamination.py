@@ -199,7 +199,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         results.append(_search_block(rows, [item["text"] for item in part], [item["item_id"] for item in part], window))
     if blocks == 1:
         return results[0].drop("row")
-    return (reduce(DataFrame.unionAll, results).groupBy("row", "doc_id").agg(
-        F.max("n_words").alias("n_words"),
+    return (reduce(DataFrame.unionAll, results).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row"))

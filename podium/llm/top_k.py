@@ -52,9 +52,12 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                   k: int) -> pd.DataFrame:
     """Each query's k best vectors of a block, by score, then smaller id; never itself."""
     found = []
-    # Single precision holds integers below 2^24 exactly, and its lists are sorted faster.
-    if np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1] < 1 << 24:
-        queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
+    # Single precision holds integers below 2^24 exactly, double precision those below 2^53.
+    largest = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * vectors.shape[1]
+    if largest >= 2 ** 62:
+        raise ArithmeticError("vectors with such large components have scores beyond 64 bits")
+    kind = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+    queries, vectors = queries.astype(kind), vectors.astype(kind)
     slices = np.array_split(np.arange(vectors.shape[1]), min(LISTS, vectors.shape[1]))
     for first in range(0, len(queries), QUERIES_AT_ONCE):
         chunk = queries[first:first + QUERIES_AT_ONCE]
@@ -84,7 +87,14 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
     blocks = max(1, -(-count // rows))
     return (vectors.groupBy(F.size("vector").alias("width"),
                             F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list("vector")).alias("rows")))
+            .agg(F.array_sort(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
+            .select("width", F.col("members.vec_id").alias("ids"), F.flatten("members.vector").alias("rows")))
+
+
+def _distinct(ids: list[int], rows: list[float], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's vectors and ids, with the first of the rows that repeat an id."""
+    ids, first = np.unique(np.asarray(ids), return_index=True)
+    return np.asarray(rows).reshape(-1, width)[first], ids
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
@@ -96,7 +106,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id, and a query with
     fewer than k others gets them all. A query never finds its own vec_id. Vectors that are
     null, empty, or hold null or non-finite components take no part, and vectors of
-    different lengths do not meet. Queries and vectors are compared block by block.
+    different lengths do not meet. Of rows that repeat a vec_id, the smallest vector stands for
+    all. Scores beyond 64 bits raise an error. Queries and vectors are compared block by block.
     """
     usable = scaled_vectors(vectors.select("vec_id", "embedding", is_query.alias("asked")), scale)
     asked = scaled_vectors(vectors.where(is_query), scale)
@@ -106,9 +117,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield best_in_block(
-                    np.asarray(row.queries).reshape(-1, row.width), np.asarray(row.query_ids),
-                    np.asarray(row.rows).reshape(-1, row.width), np.asarray(row.ids), k)
+                yield best_in_block(*_distinct(row.query_ids, row.queries, row.width),
+                                    *_distinct(row.ids, row.rows, row.width), k)
 
     pairs = _blocks(usable, block_rows).join(queries, "width")
     spread = vectors.sparkSession.sparkContext.defaultParallelism * 4

@@ -26,6 +26,7 @@ from podium.llm.repeated_passages import remove_repeats
 from podium.llm.secret_scan import scan_layers, scan_secrets
 from podium.llm.top_k import nearest_vectors
 from podium.llm.warc_archive import read_archive, record_bytes, write_archive
+from podium.sources.store import store
 from tests.llm import brute_force
 
 EXTRA = "kept boolean, component_id string, row int, key int, part int, label string"
@@ -192,7 +193,7 @@ def test_languages_of_unseen_texts_and_mixtures(spark):
     texts = {100 + k: prose(900 + k, 60, STEMS[lang]) for k, lang in enumerate(STEMS)}
     mixed = prose(7, 90, STEMS["aa"]) + " " + prose(8, 30, STEMS["bb"])
     found = {r.doc_id: r for r in predict_languages(
-        documents(spark, texts | {1: None, 2: "", 3: "12 !?", 4: mixed}), model).collect()}
+        documents(spark, texts | {1: None, 2: "", 3: "12 !? ½ ² Ⅷ", 4: mixed}), model).collect()}
     assert [found[100 + k].lang_pred for k in range(3)] == list(STEMS)
     assert [(found[k].lang_pred, found[k].score) for k in (1, 2, 3)] == [("und", 0.0)] * 3
     assert set(found[4].languages) == {"aa", "bb"} and found[4].lang_pred == "aa"
@@ -262,6 +263,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert set(found.query_id) == set(range(0, 300, 50))
 
 
+def test_nearest_vectors_of_repeated_rows_and_large_components(spark):
+    draw = random.Random(5)
+    rows = {k: [float(draw.randint(-2 ** 20, 2 ** 20)) for _ in range(6)] for k in range(30)}
+    again = [(0, [9e5] * 6), (0, rows[0]), (3, rows[3]), (3, rows[3])]
+    given = [(*row, 1) for row in [*rows.items(), *again]]
+    found = nearest_vectors(spark.createDataFrame(given, "vec_id long, embedding array<double>, score int"),
+                            F.col("vec_id") % 10 == 0, k=4, block_rows=8).collect()
+    rows[0] = min(rows[0], [9e5] * 6)
+    whole = {k: [256 * int(x) for x in row] for k, row in rows.items()}
+    scores = {(a, b): sum(x * y for x, y in zip(whole[a], whole[b])) for a in (0, 10, 20) for b in whole if a != b}
+    assert max(scores.values()) > 2 ** 53
+    expected = [(a, rank, b, scores[a, b]) for a in (0, 10, 20) for rank, b in enumerate(
+        sorted((b for b in whole if a != b), key=lambda b: (-scores[a, b], b))[:4], 1)]
+    assert sorted(map(tuple, found)) == expected
+    assert nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
+
+
 # --- archive ----------------------------------------------------------------------------------
 
 def test_pages_come_back_from_the_archive(spark, tmp_path):
@@ -275,6 +293,7 @@ def test_pages_come_back_from_the_archive(spark, tmp_path):
     assert {k: bytes(r.payload).decode() for k, r in found.items()} == {k: h or "" for k, h in pages.items()}
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {1: 9, 2: 9}
     assert all(r.intact for r in found.values())
+    assert all("\r\nWARC-Date: 20" in r.header for r in found.values())
     assert spark.read.parquet(f"{tmp_path}/a/payloads").count() == 4
     record = bytes(record_bytes(records.where("page_id = 3")).first().record)
     assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\nsmall\r\n\r\n")
@@ -342,3 +361,16 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     assert PLAIN not in docs.where("doc_id = 22").first().text
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {row.doc_id for row in packed.collect()} == left
+
+
+def test_pipeline_keeps_clean_rows_with_odd_ids_and_no_labels(spark, tmp_path):
+    texts = {k: prose(k, 120) for k in range(5)}
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (2 ** 60 + 1, f"{texts[4]} {PLAIN}")]
+    docs = spark.createDataFrame([(key, text, None, "made up", len(text)) for key, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        docs = store(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{number}")
+    assert Counter((row.doc_id, row.text.split()[0]) for row in docs.collect()) == Counter(
+        (key, text.split()[0]) for key, text in rows)
+    assert docs.where(F.col("text").contains(PLAIN)).count() == 0
