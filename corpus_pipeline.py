@@ -25,32 +25,46 @@ from podium.sources.store import store
 LEAST_LANGUAGE_SHARE = 0.5
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The documents with their whole rows in place of ids, for operators that hand ids through.
+
+    No row is looked up by its id afterwards, so rows without an id, or with a repeated one, stay.
+    """
+    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+
+
 def keep_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with one main language; texts without letters and even mixtures go."""
-    found = predict_languages(docs, train_languages(docs))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """Documents with one main language; texts without letters and even mixtures go.
+
+    Where no document is labelled with a language, all texts with letters stay.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return (predict_languages(whole_rows(docs), model)
+            .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
+            .select("doc_id.*"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of every group of near-duplicates, the first as the rows are stored here."""
+    rows = store(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("document")),
+                 run_dir(spark, "numbered-documents"))
+    groups = group_near_duplicates(rows.select("doc_id", "document.text"))
+    return rows.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(is_contaminated()).select("doc_id"), "doc_id", "left_anti")
+    found = find_contamination(whole_rows(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.where(~is_contaminated()).select("doc_id.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials cut out of their texts and n_chars counted anew."""
-    found = scan_secrets(docs).where("redacted is not null").select("doc_id", "redacted")
-    text = F.coalesce("redacted", "text")
-    return (docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
-            .withColumns({"text": text, "n_chars": F.when(F.col("redacted").isNull(), F.col("n_chars"))
-                          .otherwise(F.length("redacted").cast(docs.schema["n_chars"].dataType))})
+    count = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+    return (scan_secrets(whole_rows(docs)).select("doc_id.*", "redacted")
+            .withColumns({"text": F.coalesce("redacted", "text"), "n_chars": F.coalesce(count, "n_chars")})
             .select(*docs.columns))
 
 
