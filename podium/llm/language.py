@@ -25,6 +25,7 @@ NGRAM_BYTES = (2, 4)
 BUCKETS = 1 << 16
 STRETCH_BYTES = 48
 SAMPLE_PER_LANGUAGE = 2_000
+SPREAD = 64
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -50,10 +51,14 @@ def labelled_sample(documents: DataFrame, label: str, rows_per_label: int) -> Da
     of low hashes is twice what is wanted on average, so no task sorts all ids of a label.
     """
     labelled = documents.select("doc_id", label).where(F.col(label).isNotNull())
-    sizes = labelled.groupBy(label).agg(F.count("*").alias("size"))
+    # A label may be on most rows, so the join spreads each one over several keys.
+    sizes = labelled.groupBy(label).agg(F.count("*").alias("size")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     hashed = F.xxhash64("doc_id")
-    low = labelled.join(sizes, label).where(
-        (hashed / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * rows_per_label).distinct()
+    low = (labelled.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(SPREAD)).cast("int"))
+           .join(sizes, [label, "part"])
+           .where((hashed / F.lit(2.0**64) + 0.5) * F.col("size") <= 2 * rows_per_label)
+           .select("doc_id", label).distinct())
     order = Window.partitionBy(label).orderBy(hashed, "doc_id")
     picked = (low.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= rows_per_label).select("doc_id", F.col(label).alias("label")))
