@@ -325,6 +325,11 @@ def join_grid_points(spark: SparkSession, base: str) -> DataFrame:
     return standings.join_grid_points(players, catalog, scored)
 
 
+def overall_standings(spark: SparkSession, base: str) -> DataFrame:
+    """The league table over all campaigns: players, teams and the league's total."""
+    return standings.overall_standings(store(join_grid_points(spark, base), f"{run_dir(spark, 'overall')}/grid"))
+
+
 def team_campaign_points(spark: SparkSession, base: str) -> DataFrame:
     """Each team's points per campaign."""
     p = _Prepared(spark, base)

@@ -389,6 +389,16 @@ JOIN tries r ON r.map_id = t.map_id AND r.second < t.second AND greatest(most -
 GROUP BY ALL"""
 
 
+OVERALL_STANDINGS_SQL = PRELUDE + """
+, totals AS (
+  SELECT CASE GROUPING(team, username) WHEN 0 THEN 'player' WHEN 1 THEN 'team' ELSE 'league' END AS level,
+         team, username, CAST(sum(points) AS BIGINT) AS points
+  FROM grid_points GROUP BY GROUPING SETS ((team, username), (team), ())
+)
+SELECT level, team, username, points, rank() OVER (PARTITION BY level ORDER BY points DESC) AS place
+FROM totals WHERE points IS NOT NULL"""
+
+
 def run_changes_sql(fetched_before: str) -> str:
     """Changes from the run of the rows fetched before an instant to the run of all rows."""
     def records(chain: str) -> str:
