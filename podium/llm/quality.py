@@ -73,7 +73,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 60,
-                            rate: float = 0.01, decay: float = 0.03, seed: int = 7) -> np.ndarray:
+                            rate: float = 0.01, decay: float = 0.01, seed: int = 7) -> np.ndarray:
     """Weights (the last is the intercept) that minimise the non-negative risk.
 
     Adam steps over small batches keep moving around the minimum, so the weights of the second
