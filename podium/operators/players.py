@@ -9,6 +9,8 @@ from podium.functions import trimmed_lower
 
 INVALID_JSON = "invalid_json"
 NOT_STRING_MAP = "not_string_map"
+# Spellings further apart than this are taken for different names.
+MOST_EDITS = 2
 
 
 def _parse(body) -> F.Column:
@@ -103,3 +105,45 @@ def roster_conflicts(roster: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("team")).alias("teams"),
                  F.count(F.lit(1)).alias("n_lines"))
             .where(F.size("teams") >= 2))
+
+
+def _shortened(name: F.Column) -> F.Column:
+    """Hashes of a name and of what is left of it without any one or two of its characters.
+
+    Names that are at most two edits apart share one. Their number grows with the square of
+    the name's length, about 200 for 20 characters.
+    """
+    length = F.length(name)
+
+    def without(first, second):
+        return F.xxhash64(F.concat(F.substring(name, F.lit(1), first - 1),
+                                   F.substring(name, first + 1, second - first - 1),
+                                   F.substring(name, second + 1, length)))
+
+    # A first place of 0 takes out the second one only.
+    shorter = F.flatten(F.transform(F.sequence(F.lit(0), length - 1), lambda first: F.transform(
+        F.sequence(first + 1, length), lambda second: without(first, second))))
+    itself = F.array(F.xxhash64(name))
+    return F.when(length == 0, itself).otherwise(F.array_distinct(F.concat(itself, shorter)))
+
+
+def likely_spellings(roster: DataFrame, player_ids: DataFrame) -> DataFrame:
+    """The looked-up names that an unmatched roster name may have meant.
+
+    Names are compared without surrounding white space and in lower case. ``edits``, at most
+    2, counts characters to insert, delete or replace. ``on_roster`` marks names that the roster
+    also has, which probably mean somebody else. A name without a near one has no row.
+    """
+    def keyed(names: DataFrame, name: str, key: str) -> DataFrame:
+        return (names.withColumn(key, trimmed_lower(F.col(name)))
+                .withColumn("shortened", F.explode(_shortened(F.col(key)))))
+
+    listed = roster.where("username is not null").select("username").distinct()
+    known = player_ids.select("username").distinct()
+    meant = (keyed(listed.join(known, "username", "left_anti"), "username", "written")
+             .join(keyed(known.withColumnRenamed("username", "likely_name"), "likely_name", "meant"), "shortened")
+             .withColumn("edits", F.levenshtein("written", "meant", MOST_EDITS)).where("edits >= 0")
+             .select("username", "likely_name", "edits").distinct())
+    return (meant.join(listed.select(F.col("username").alias("likely_name"), F.lit(True).alias("listed")),
+                       "likely_name", "left")
+            .select("username", "likely_name", "edits", F.coalesce("listed", F.lit(False)).alias("on_roster")))

@@ -15,7 +15,7 @@ from podium.functions import map_level as level_of
 from podium.operators import catalog as cat
 from podium.operators import players as pl
 from podium.operators import records as rec
-from podium.operators import form, history, pace, reports, scoring, standings, stats, targets
+from podium.operators import duels, form, history, pace, reports, scoring, standings, stats, targets, turnout
 from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
@@ -107,6 +107,13 @@ def unmatched_roster_names(spark: SparkSession, base: str) -> DataFrame:
     return pl.unmatched_roster_names(inputs.roster, pl.scan_player_ids(inputs.name_lookups))
 
 
+def likely_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """The account names that a mistyped roster name may have meant."""
+    folder = run_dir(spark, "likely_spellings")
+    player_ids = store(pl.scan_player_ids(read_table(spark, base, "name_lookups")), f"{folder}/player_ids")
+    return pl.likely_spellings(read_table(spark, base, "roster"), player_ids)
+
+
 def roster_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Roster names listed on more than one team."""
     return pl.roster_conflicts(read_table(spark, base, "roster"))
@@ -345,6 +352,14 @@ def team_form(spark: SparkSession, base: str) -> DataFrame:
     return form.team_form(weekly, players, catalog)
 
 
+def team_duels(spark: SparkSession, base: str) -> DataFrame:
+    """How often each team was faster, level or slower than each other, per campaign."""
+    inputs, players, catalog = _catalog(spark, base)
+    records = rec.restrict_records(rec.upsert_records(inputs.record_feed), players, catalog)
+    entries = store(duels.team_entries(records, players), f"{run_dir(spark, 'team_duels')}/entries")
+    return duels.team_duels(entries, catalog)
+
+
 def team_mvp(spark: SparkSession, base: str) -> DataFrame:
     """Each team's top scorer per campaign."""
     p = _Prepared(spark, base)
@@ -361,6 +376,14 @@ def campaign_stats(spark: SparkSession, base: str) -> DataFrame:
 
 # Reports -----------------------------------------------------------------
 
+def campaign_turnout(spark: SparkSession, base: str) -> DataFrame:
+    """Who raced each official campaign's maps in time, who came late and who raced elsewhere."""
+    inputs = read_inputs(spark, base)
+    seen = store(turnout.appearances(inputs.record_feed, pl.scan_player_ids(inputs.name_lookups)),
+                 f"{run_dir(spark, 'campaign_turnout')}/appearances")
+    return turnout.campaign_turnout(seen, inputs.official_campaigns, inputs.map_info)
+
+
 def approx_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile time per map."""
     return reports.approx_time_quantiles(rec.upsert_records(read_table(spark, base, "record_feed")))

@@ -399,6 +399,43 @@ SELECT level, team, username, points, rank() OVER (PARTITION BY level ORDER BY p
 FROM totals WHERE points IS NOT NULL"""
 
 
+TEAM_DUELS_SQL = PRELUDE + """
+, sides AS (
+  SELECT DISTINCT map_id, account_id, team, CAST(floor(record_time / 1000) AS BIGINT) AS second
+  FROM restricted r JOIN players p ON p.player_id = r.account_id WHERE team IS NOT NULL
+)
+SELECT campaign, a.team, b.team AS rival, count(DISTINCT map_id) AS maps,
+       count(*) FILTER (a.second < b.second) AS wins, count(*) FILTER (a.second = b.second) AS draws,
+       count(*) FILTER (a.second > b.second) AS losses
+FROM sides a JOIN sides b USING (map_id) JOIN (SELECT DISTINCT campaign, map_id FROM catalog) USING (map_id)
+WHERE a.team <> b.team AND a.account_id <> b.account_id
+GROUP BY ALL"""
+
+CAMPAIGN_TURNOUT_SQL = PRELUDE + f"""
+, seen AS (
+  SELECT DISTINCT account_id, map_id, {_parse('ts_text')} AS set_at FROM usable
+  WHERE account_id IN (SELECT player_id FROM player_ids)
+),
+runs AS (
+  SELECT campaign_id, name, timezone('UTC', start_at) AS start_at, timezone('UTC', end_at) AS end_at,
+         list_transform(playlist, lambda e: e.mapUid) AS uids
+  FROM official_campaigns
+),
+judged AS (
+  SELECT campaign_id, account_id, set_at >= start_at AND set_at < end_at AS in_time, set_at >= end_at AS late,
+         EXISTS (SELECT 1 FROM map_info i WHERE i.mapId = s.map_id AND list_contains(r.uids, i.uid)) AS on_map
+  FROM runs r JOIN seen s ON s.set_at >= r.start_at OR s.set_at >= r.end_at
+),
+drawn AS (
+  SELECT campaign_id, account_id, bool_or(in_time) AS active, bool_or(in_time AND on_map) AS entered,
+         bool_or(late AND on_map) AS came_late
+  FROM judged GROUP BY ALL
+)
+SELECT campaign_id, name AS campaign, count(*) FILTER (active) AS active_players,
+       count(*) FILTER (entered) AS entrants, count(*) FILTER (came_late AND NOT entered) AS late_entrants
+FROM runs LEFT JOIN drawn USING (campaign_id) GROUP BY ALL"""
+
+
 def run_changes_sql(fetched_before: str) -> str:
     """Changes from the run of the rows fetched before an instant to the run of all rows."""
     def records(chain: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from podium.operators import players as pl
 
@@ -67,3 +68,30 @@ def test_lookup_bodies_are_read_strictly(spark):
     reasons = {r.lookup_id: r.reason for r in pl.quarantine_lookups(lookups).collect()}
     assert reasons == {0: "invalid_json", 1: "invalid_json", 3: "not_string_map", 4: "invalid_json",
                        5: "invalid_json"}
+
+
+def _edits(one, other):
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        row, before = [i], row
+        for j, b in enumerate(other, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_likely_spellings_match_brute_force(spark):
+    # Names made up for the test: short ones, letters beyond ASCII, blanks and a long one.
+    draw = random.Random(5)
+    names = {"".join(draw.choices("abÉ速", k=draw.randint(0, 6))) for _ in range(300)}
+    names |= {"Player_1234", "player_1243", "Player_9999", " Player_123", "x" * 90, "x" * 88 + "yy", "x" * 87, "\U0001F3CE1"}
+    names = sorted(names)
+    roster = draw.sample(names, len(names) // 2) + ["PLAYER_1234 ", "x" * 91]
+    known = draw.sample(names, len(names) // 2)
+    found = pl.likely_spellings(
+        spark.createDataFrame([(n, "t") for n in roster + roster[:9]] + [(None, "t")], "username string, team string"),
+        spark.createDataFrame([(n, str(k)) for k, n in enumerate(known + known[:9])], "username string, player_id string"))
+    expected = {(a, b, edits, b in roster) for a in set(roster) - set(known) for b in known
+                if (edits := _edits(a.strip().lower(), b.strip().lower())) <= 2}
+    assert len(expected) > 100
+    rows = list(map(tuple, found.collect()))
+    assert len(rows) == len(expected) and set(rows) == expected

@@ -52,6 +52,8 @@ CASES = {
     "join_grid_points": (jobs.join_grid_points, sql.JOIN_GRID_POINTS_SQL, False),
     "team_campaign_points": (jobs.team_campaign_points, sql.TEAM_CAMPAIGN_POINTS_SQL, False),
     "overall_standings": (jobs.overall_standings, sql.OVERALL_STANDINGS_SQL, False),
+    "team_duels": (jobs.team_duels, sql.TEAM_DUELS_SQL, False),
+    "campaign_turnout": (jobs.campaign_turnout, sql.CAMPAIGN_TURNOUT_SQL, False),
     "team_mvp": (jobs.team_mvp, sql.TEAM_MVP_SQL, False),
     "campaign_stats": (jobs.campaign_stats, sql.CAMPAIGN_STATS_SQL, True),
     "team_points_by_level": (jobs.team_points_by_level, sql.TEAM_POINTS_BY_LEVEL_SQL, False),
