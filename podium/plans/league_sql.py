@@ -436,6 +436,26 @@ SELECT campaign_id, name AS campaign, count(*) FILTER (active) AS active_players
 FROM runs LEFT JOIN drawn USING (campaign_id) GROUP BY ALL"""
 
 
+ACTIVE_SPELLS_SQL = PRELUDE + f"""
+, seen AS (
+  SELECT DISTINCT accountId AS player_id, mapId AS map_id, {_parse('"timestamp"')} AS set_at FROM record_feed
+  WHERE mapId IS NOT NULL AND accountId IN (SELECT player_id FROM player_ids)
+),
+gaps AS (
+  SELECT *, coalesce(set_at - lag(set_at) OVER (PARTITION BY player_id ORDER BY set_at) < INTERVAL 7 DAY, false)
+         AS goes_on
+  FROM seen WHERE set_at IS NOT NULL
+),
+spells AS (
+  SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY player_id ORDER BY set_at ROWS UNBOUNDED PRECEDING)
+         AS spell
+  FROM gaps
+)
+SELECT player_id, min(set_at) AS started_at, max(set_at) AS ended_at, count(*) AS records,
+       count(DISTINCT map_id) AS maps
+FROM spells GROUP BY player_id, spell"""
+
+
 def run_changes_sql(fetched_before: str) -> str:
     """Changes from the run of the rows fetched before an instant to the run of all rows."""
     def records(chain: str) -> str:
