@@ -10,6 +10,7 @@ and the few vectors still in question get their exact totals.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 LISTS = 4
 BLOCK_ROWS = 2_048
 QUERIES_AT_ONCE = 32
+#: Queries sent to all blocks together, at 8 bytes a component.
+PORTION_BYTES = 1 << 25
 
 
 def ranked_lists(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,20 +84,12 @@ def scaled_vectors(vectors: DataFrame, scale: int) -> DataFrame:
         .alias("vector"))
 
 
-def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Vectors of equal length gathered into blocks of about ``rows``."""
-    count = vectors.count()
-    blocks = max(1, -(-count // rows))
-    return (vectors.groupBy(F.size("vector").alias("width"),
-                            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-            .agg(F.array_sort(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
-            .select("width", F.col("members.vec_id").alias("ids"), F.flatten("members.vector").alias("rows")))
-
-
-def _distinct(ids: list[int], rows: list[float], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's vectors and ids, with the first of the rows that repeat an id."""
-    ids, first = np.unique(np.asarray(ids), return_index=True)
-    return np.asarray(rows).reshape(-1, width)[first], ids
+def _blocks(vectors: DataFrame, blocks: int, tasks: int) -> DataFrame:
+    """Vectors of equal length gathered into ``blocks`` blocks, which ``tasks`` tasks hold."""
+    return (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+            .repartition(tasks, "block").groupBy("width", "block")
+            .agg(F.collect_list(F.struct("vec_id", "vector")).alias("members"))
+            .select("width", "block", F.col("members.vec_id").alias("ids"), F.flatten("members.vector").alias("rows")))
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
@@ -107,22 +102,36 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     fewer than k others gets them all. A query never finds its own vec_id. Vectors that are
     null, empty, or hold null or non-finite components take no part, and vectors of
     different lengths do not meet. Of rows that repeat a vec_id, the smallest vector stands for
-    all. Scores beyond 64 bits raise an error. Queries and vectors are compared block by block.
+    all, and it is a query if any of them is. Scores beyond 64 bits raise an error.
+
+    Blocks of vectors stay where they are. The queries are sent to them in portions of
+    :data:`PORTION_BYTES`, and only each task's k best of a query are moved again.
     """
-    usable = scaled_vectors(vectors.select("vec_id", "embedding", is_query.alias("asked")), scale)
-    asked = scaled_vectors(vectors.where(is_query), scale)
-    queries = _blocks(asked, block_rows).select(
-        "width", F.col("ids").alias("query_ids"), F.col("rows").alias("queries"))
+    asked = F.coalesce(is_query, F.lit(False))
+    size = vectors.agg(F.count(F.lit(1)).alias("rows"), F.count_if(asked).alias("queries"),
+                       F.coalesce(F.sum(F.when(asked, 8 * F.size("embedding"))), F.lit(0)).alias("bytes")).first()
+    usable = (scaled_vectors(vectors.select("vec_id", "embedding"), scale)
+              .groupBy("vec_id", F.size("vector").alias("width")).agg(F.min("vector").alias("vector")))
+    query_ids = vectors.where(asked).select("vec_id").distinct()
+    portions = max(1, -(-size["bytes"] // PORTION_BYTES))
+    # Every portion has as many blocks of queries as any other.
+    query_blocks = portions * max(1, -(-size["queries"] // (portions * block_rows)))
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism * 4
+    blocks = _blocks(usable, max(1, -(-size["rows"] // block_rows)), tasks).drop("block")
+    queries = _blocks(usable.join(query_ids, "vec_id", "left_semi"), query_blocks, tasks).select(
+        "width", "block", F.col("ids").alias("query_ids"), F.col("rows").alias("queries"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield best_in_block(*_distinct(row.query_ids, row.queries, row.width),
-                                    *_distinct(row.ids, row.rows, row.width), k)
+                yield best_in_block(np.asarray(row.queries).reshape(-1, row.width), np.asarray(row.query_ids),
+                                    np.asarray(row.rows).reshape(-1, row.width), np.asarray(row.ids), k)
+
+    def nearest(portion: int) -> DataFrame:
+        sent = queries.where(F.col("block") % portions == portion).drop("block")
+        return blocks.join(F.broadcast(sent), "width").mapInPandas(compare, "query_id long, vec_id long, score long")
 
-    pairs = _blocks(usable, block_rows).join(queries, "width")
-    spread = vectors.sparkSession.sparkContext.defaultParallelism * 4
-    best = pairs.repartition(spread).mapInPandas(compare, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (reduce(DataFrame.union, map(nearest, range(portions)))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from podium.llm import near_duplicates as near
+from podium.llm import top_k
 from podium.llm.chat import chat_digests, format_chats, read_chats
 from podium.llm.contamination import find_contamination
 from podium.llm.language import labelled_sample, predict_languages, train_languages
@@ -247,7 +248,9 @@ def test_benchmark_hits_match_brute_force(spark, block_bytes):
 
 # --- top k ------------------------------------------------------------------------------------
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("portion_bytes", [1 << 25, 100])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, portion_bytes):
+    monkeypatch.setattr(top_k, "PORTION_BYTES", portion_bytes)
     values = np.random.default_rng(3).normal(size=(300, 10))
     values[50:60] = values[0]  # ties
     rows = [(k, row.tolist()) for k, row in enumerate(values)]
