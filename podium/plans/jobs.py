@@ -15,7 +15,8 @@ from podium.functions import map_level as level_of
 from podium.operators import catalog as cat
 from podium.operators import players as pl
 from podium.operators import records as rec
-from podium.operators import duels, form, history, pace, reports, scoring, standings, stats, targets, turnout
+from podium.operators import (duels, form, history, pace, reports, scoring, standings, stats, suggestions,
+                              targets, turnout)
 from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
@@ -276,6 +277,13 @@ def player_pace(spark: SparkSession, base: str) -> DataFrame:
     return pace.fit_paces(restrict_records(spark, base), run_dir(spark, "player_pace")).players
 
 
+def next_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five maps for each player to race next, where their pace should earn points."""
+    folder = run_dir(spark, "next_maps")
+    records = store(restrict_records(spark, base), f"{folder}/records")
+    return suggestions.next_maps(records, pace.fit_paces(records, f"{folder}/paces"), folder)
+
+
 # Map stats ---------------------------------------------------------------
 
 def map_best_record(spark: SparkSession, base: str) -> DataFrame:
