@@ -75,11 +75,17 @@ def merge_current(rows: DataFrame) -> DataFrame:
     so a much-repeated (map, account) pair is reduced inside each task before
     the shuffle.
     """
-    payload = F.struct("record_time", "record_medal", "set_at_text", "fetched_at")
-    best = (rows.groupBy("map_id", "account_id")
-            .agg(F.min_by(payload, precedence()).alias("best")))
-    return best.select("map_id", "account_id", "best.record_time", "best.record_medal",
-                       "best.set_at_text", "best.fetched_at")
+    return winning_rows(rows.groupBy("map_id", "account_id").agg(F.min(precedence()).alias("best")))
+
+
+def winning_rows(best: DataFrame) -> DataFrame:
+    """The rows that smallest sort keys, in column ``best``, belong to.
+
+    A sort key holds all of its row, so no second copy of the row has to travel with it.
+    """
+    return best.select("map_id", "account_id", F.col("best.time").alias("record_time"),
+                       F.bitwise_not("best.medal").alias("record_medal"), F.col("best.text").alias("set_at_text"),
+                       F.timestamp_micros(F.bitwise_not("best.fetch")).alias("fetched_at"))
 
 
 def finish_current(merged: DataFrame) -> DataFrame:

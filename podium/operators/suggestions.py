@@ -1,9 +1,9 @@
 """Maps that a player has not raced yet and should earn points on.
 
 Players of nearly equal pace can expect the same points on most maps, so these maps are put in
-order once for each narrow step of pace. A player reads that order from the top, only as far as
-the maps they have raced can reach. Maps whose points change within the step are looked at for
-every player.
+order once for each narrow step of pace, by the most points that anybody in the step can expect. A
+player reads that order from the top, only until enough maps are passed whose points are the same
+all over the step: as many as they have raced, and those to suggest. No later map can be better.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from podium.sources.store import store
 
 # A step of pace is about one percent.
 STEPS = 100
-# Maps of a step are read in pages of this many; those whose points change within it are page -1.
-PAGE = 16
+# A page of a step's order holds this many maps of settled points, and the unsettled ones between them.
+PAGE = 8
 
 
 def _expected_points(time: Column) -> Column:
@@ -43,27 +43,31 @@ def next_maps(records: DataFrame, paces: Paces, folder: str, most: int = 5) -> D
                .select("map_id", floor_div(F.col("record_time"), BUCKET_MS).alias("second"))
                .withColumn("number", F.row_number().over(by_second)).where(F.col("number") <= TOP_SCORE)
                .groupBy("map_id").agg(F.collect_list("second").alias("fastest")))
-    maps = store(paces.typical_times().join(fastest, "map_id"), f"{folder}/maps")
+    maps = store(paces.typical_times().join(fastest, "map_id").withColumn("map", F.monotonically_increasing_id()),
+                 f"{folder}/maps")
     players = paces.players.withColumn("step", F.floor(F.log("pace") * STEPS))
     span = players.agg(F.min("step").alias("first"), F.max("step").alias("last")).first()
     steps = F.sequence(F.lit(span["first"]).cast("long"), F.lit(span["last"]).cast("long"))
 
-    in_order = Window.partitionBy("step", "settled").orderBy(F.desc("points"), "records", "map_id")
-    offers = (maps.withColumn("step", F.explode(steps)).join(players.select("step").distinct(), "step", "left_semi")
-              .withColumn("points", _expected_points(F.col("typical_time") * F.exp(F.col("step") / STEPS)))
-              .where("points > 0")
-              .withColumn("settled", F.col("points") == _expected_points(
-                  F.col("typical_time") * F.exp((F.col("step") + 1) / STEPS)))
-              .withColumn("page", F.when(F.col("settled"), F.floor((F.row_number().over(in_order) - 1) / PAGE))
-                          .otherwise(F.lit(-1)))
-              .select("step", "page", "map_id", "records", "typical_time", "fastest"))
+    in_order = Window.partitionBy("step").orderBy(F.desc("points"), "records", "map_id")
+    settled = F.col("points") == _expected_points(F.col("typical_time") * F.exp((F.col("step") + 1) / STEPS))
+    passed = F.sum(settled.cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # No page past the one that the step's busiest player reaches is needed.
     last_page = F.floor((F.col("records") + most - 1) / PAGE)
-    reading = players.select("player_id", "pace", "step", F.explode(F.sequence(F.lit(-1).cast("long"), last_page))
-                             .alias("page"))
+    reached = players.groupBy("step").agg(F.max(last_page).alias("last_page"))
+    offers = store(maps.withColumn("step", F.explode(steps)).join(reached, "step")
+                   .withColumn("points", _expected_points(F.col("typical_time") * F.exp(F.col("step") / STEPS)))
+                   .where("points > 0")
+                   .withColumn("page", F.floor(F.coalesce(passed, F.lit(0)) / PAGE)).where("page <= last_page")
+                   .select("step", "page", "map", "map_id", "records", "typical_time", "fastest"), f"{folder}/offers")
+    raced = (paces.times.join(maps.select("map_id", "map"), "map_id")
+             .groupBy("player_id").agg(F.collect_list("map").alias("raced")))
+    reading = players.join(raced, "player_id").select(
+        "player_id", "pace", "step", "raced", F.explode(F.sequence(F.lit(0).cast("long"), last_page)).alias("page"))
     best = Window.partitionBy("player_id").orderBy(F.desc("expected_points"), "records", "map_id")
-    return (reading.join(offers, ["step", "page"])
-            .join(paces.times.select("player_id", "map_id"), ["player_id", "map_id"], "left_anti")
+    return (reading.join(offers, ["step", "page"]).where(~F.array_contains("raced", F.col("map")))
             .withColumn("expected_time", F.col("typical_time") * F.col("pace"))
             .withColumn("expected_points", _expected_points(F.col("expected_time"))).where("expected_points > 0")
+            .select("player_id", "map_id", "records", "expected_time", "expected_points")
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
             .select("player_id", "place", "map_id", "expected_time", "expected_points"))

@@ -280,7 +280,7 @@ def player_pace(spark: SparkSession, base: str) -> DataFrame:
 def next_maps(spark: SparkSession, base: str) -> DataFrame:
     """Up to five maps for each player to race next, where their pace should earn points."""
     folder = run_dir(spark, "next_maps")
-    records = store(restrict_records(spark, base), f"{folder}/records")
+    records = store(restrict_records(spark, base).select("map_id", "account_id", "record_time"), f"{folder}/records")
     return suggestions.next_maps(records, pace.fit_paces(records, f"{folder}/paces"), folder)
 
 

@@ -51,3 +51,18 @@ def test_no_records_give_no_suggestions(spark, tmp_path):
     nobody = Paces(spark.createDataFrame([], "player_id string, records long, pace double"),
                    spark.createDataFrame([], "map_id string, player_id string, log_time double"))
     assert next_maps(spark.createDataFrame([], RECORDS), nobody, f"{tmp_path}/none").count() == 0
+
+
+def test_maps_between_two_points_are_not_all_looked_at(spark, tmp_path):
+    # A player of pace 1 would be just in time on every second one of these maps, so their points are unsettled.
+    times = {(f"m{number:03}", f"p{k}"): (30_000 if number % 2 else 20_990) + k for number in range(400) for k in range(3)}
+    fitted = Paces(
+        spark.createDataFrame([(f"p{k}", 400, 1.0) for k in range(3)] + [("new", 1, 1.0)],
+                              "player_id string, records long, pace double"),
+        spark.createDataFrame([(*key, math.log(time)) for key, time in {**times, ("own", "new"): 9_000}.items()],
+                              "map_id string, player_id string, log_time double"))
+    records = spark.createDataFrame([(*key, time) for key, time in times.items()] + [("own", "new", 9_000)], RECORDS)
+    found = next_maps(records, fitted, str(tmp_path)).where("player_id = 'new'").orderBy("place").collect()
+    assert [(row.map_id, row.expected_points) for row in found] == [(f"m{number:03}", 3) for number in range(5)]
+    offers = spark.read.parquet(f"{tmp_path}/offers")
+    assert offers.groupBy("step", "page").count().agg({"count": "max"}).first()[0] <= 20
