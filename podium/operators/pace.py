@@ -3,8 +3,9 @@
 A record's time is taken as the map's typical time times the player's pace. In logarithms this
 is a least-squares problem with one unknown per map and player, spread over all records. The
 maps' unknowns follow from the players', so only the players' are searched, by conjugate
-gradients: each round sends the players' values to the maps and the maps' means back, as two
-grouped joins over the records. No map and no player ever has all its records in one task.
+gradients: each round sends the players' values to the maps and the maps' means back. The rounds
+need no times, only who raced which maps. That is kept as short lists of map numbers, so a round
+moves a few bytes per record. No map ever has all its records in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from podium.sources.store import store
 #: The largest error of a logarithm of a pace, half of 0.01 %.
 TOLERANCE = 5e-5
 MOST_ROUNDS = 500
+#: A player's maps are listed in several rows when the league has more maps than this.
+LIST_LENGTH = 50_000
 
 
 @dataclass(frozen=True)
@@ -47,21 +50,23 @@ def fit_paces(records: DataFrame, folder: str, tolerance: float = TOLERANCE) ->
     times = store(records.where("record_time > 0").select(
         "map_id", F.col("account_id").alias("player_id"), F.log("record_time").alias("log_time")), f"{folder}/times")
 
-    def from_maps(values: DataFrame, column: str) -> DataFrame:
-        """Per player, the means of ``column`` over all records of each of their maps, added up."""
-        means = values.groupBy("map_id").agg(F.avg(column).alias("mean"))
-        return (times.join(means, "map_id").groupBy("player_id")
-                .agg(F.sum("mean").alias("from_maps"), F.sum("log_time").alias("own"),
-                     F.count(F.lit(1)).alias("records")))
-
+    maps = store(times.groupBy("map_id").agg(F.avg("log_time").alias("mean"))
+                 .withColumn("map", F.monotonically_increasing_id()), f"{folder}/maps")
+    lists = F.lit(maps.count() // LIST_LENGTH + 1)
     # The remainder is what the paces found so far leave unexplained, seen from each player.
-    remainder, weight = F.col("own") - F.col("from_maps"), F.col("records") + 1
-    state = store(from_maps(times, "log_time").select(
-        "player_id", "records", F.lit(0.0).alias("log_pace"), remainder.alias("remainder"),
-        (remainder / weight).alias("step")), f"{folder}/start")
+    raced = store(times.join(maps, "map_id").groupBy("player_id", F.pmod(F.xxhash64("map"), lists).alias("list"))
+                  .agg(F.collect_list("map").alias("maps"), F.sum(F.col("log_time") - F.col("mean")).alias("remainder"))
+                  .drop("list"), f"{folder}/raced")
+    remainder, weight = F.col("remainder"), F.col("records") + 1
+    state = store(raced.groupBy("player_id").agg(F.sum(F.size("maps")).alias("records"), F.sum("remainder").alias("remainder"))
+                  .select("player_id", "records", F.lit(0.0).alias("log_pace"), "remainder",
+                          (remainder / weight).alias("step")), f"{folder}/start")
     for number in range(MOST_ROUNDS):
-        back = from_maps(times.join(state.select("player_id", "step"), "player_id"), "step")
-        moved = store(state.join(back.select("player_id", "from_maps"), "player_id").withColumn(
+        means = (raced.join(state.select("player_id", "step"), "player_id").select(F.explode("maps").alias("map"), "step")
+                 .groupBy("map").agg(F.avg("step").alias("mean")))
+        back = (raced.select("player_id", F.explode("maps").alias("map")).join(means, "map")
+                .groupBy("player_id").agg(F.sum("mean").alias("from_maps")))
+        moved = store(state.join(back, "player_id").withColumn(
             "effect", weight * F.col("step") - F.col("from_maps")).drop("from_maps"), f"{folder}/round-{number}")
         total = moved.agg(
             F.sum(F.col("step") * F.col("effect")).alias("curve"),

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from podium.operators import pace
 from podium.operators.pace import fit_paces
 
 RECORDS = "map_id string, account_id string, record_time long"
@@ -52,3 +53,12 @@ def test_paces_match_the_exact_solution(spark, tmp_path):
 
 def test_no_records_give_no_paces(spark, tmp_path):
     assert fit_paces(spark.createDataFrame([], RECORDS), str(tmp_path)).players.count() == 0
+
+
+def test_rounds_need_only_short_lists_of_maps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pace, "LIST_LENGTH", 5)
+    rows = _rows()
+    found = fit_paces(spark.createDataFrame(rows, RECORDS), str(tmp_path)).players.collect()
+    assert {row["player_id"]: row["pace"] for row in found} == pytest.approx(_exact(rows)[0], rel=1e-4)
+    lists = spark.read.parquet(f"{tmp_path}/raced").selectExpr("count(*)", "max(size(maps))", "sum(size(maps))").first()
+    assert lists[0] > len(found) and lists[1] < 13 and lists[2] == len(rows)
