@@ -57,16 +57,33 @@ def rank_by_second(records: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
                     (F.col("ahead") + 1).alias("rank")))
 
 
+def scoring_seconds(records: DataFrame, top_score: int = TOP_SCORE,
+                    bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Each map's seconds of its first ``top_score`` rows, one for each row.
+
+    A row scores a point for each of them that it is not behind.
+    """
+    front = second_counts(records, "map_id", bucket_ms).where(F.col("ahead") < top_score)
+    seconds = F.array_repeat("second", F.least(F.col("in_second"), F.lit(top_score)).cast("int"))
+    return front.groupBy("map_id").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list(seconds))), 1, top_score).alias("scoring"))
+
+
 def map_points(records: DataFrame, top_score: int = TOP_SCORE,
-               bucket_ms: int = BUCKET_MS) -> DataFrame:
+               bucket_ms: int = BUCKET_MS, seconds: DataFrame | None = None) -> DataFrame:
     """Every record row with its points, counting every row of the map.
 
     Copies made by a repeated catalog listing or a player on two teams count
-    towards the field size like any other row.
+    towards the field size like any other row. ``seconds`` are the records'
+    :func:`scoring_seconds`, if they are stored: Spark then knows that they are
+    few, and need not send all records to meet them.
     """
-    scored = _with_seconds(records, bucket_ms)
-    points = F.greatest(F.least(F.col("n"), F.lit(top_score)) - F.col("ahead"), F.lit(0))
-    return scored.withColumn("points", points.cast("long")).drop("second", "ahead", "n")
+    if seconds is None:
+        seconds = scoring_seconds(records, top_score, bucket_ms)
+    second = floor_div(F.col("record_time"), bucket_ms)
+    points = F.size(F.filter("scoring", lambda other: other >= second))
+    return (records.join(seconds, "map_id")
+            .withColumn("points", points.cast("long")).drop("scoring"))
 
 
 def leaderboard_order(key: str = "map_id") -> list:

@@ -44,9 +44,10 @@ def _catalog(spark: SparkSession, base: str):
 
 
 class _Prepared:
-    """Stored players and catalog; joined and scored records stored on first use.
+    """Stored players and catalog; joined records stored on first use.
 
-    Scoring reads the joined records twice, so the joins run once.
+    Scoring reads the joined records twice, so the joins run once. The scored records are the
+    joined ones with a column worked out from a short table, so they are not stored again.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -66,8 +67,8 @@ class _Prepared:
     @property
     def scored(self) -> DataFrame:
         if self._scored is None:
-            folder = run_dir(self.spark, "scored")
-            self._scored = store(scoring.map_points(self.projected), f"{folder}/map_records")
+            seconds = store(scoring.scoring_seconds(self.projected), f"{run_dir(self.spark, 'scored')}/seconds")
+            self._scored = scoring.map_points(self.projected, seconds=seconds)
         return self._scored
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from podium.operators import catalog as cat
 from podium.operators.players import player_data, scan_player_ids
 from podium.operators.records import project_records, upsert_records
-from podium.operators.scoring import map_points
+from podium.operators.scoring import map_points, scoring_seconds
 from podium.operators.standings import campaign_stats
 from podium.operators.stats import map_stats
 from podium.sources.store import load_or_build, store
@@ -100,7 +100,8 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
     current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
     # Scoring reads the joined records twice, so they are joined and stored once.
     joined = store(project_records(current, catalog, players), f"{base}/joined_records")
-    scored = store(map_points(joined), f"{base}/map_records")
+    seconds = store(scoring_seconds(joined), f"{base}/scoring_seconds")
+    scored = store(map_points(joined, seconds=seconds), f"{base}/map_records")
     # The published summary follows catalog order; standings are sorted by their keys.
     stats = store(map_stats(scored, catalog).orderBy(*cat.CATALOG_ORDER), f"{base}/map_stats")
     standings = store(campaign_stats(players, catalog, scored), f"{base}/campaign_stats")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from podium.operators import scoring, stats
 from podium.operators.records import project_records, upsert_records
 from podium.plans.league import build_catalog, build_players
+from podium.sources.store import store
 from podium.sources.tables import LeagueInputs
 from tests.league_fixture import (CLUB_SCHEMA, FAVORITES_SCHEMA, FEED_SCHEMA, LOOKUP_SCHEMA,
                                   MAP_INFO_SCHEMA, OFFICIAL_SCHEMA, ROSTER_SCHEMA, T0)
@@ -80,3 +81,17 @@ def test_no_window_runs_over_all_records_of_a_map(spark):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("in_second" in line for line in windows)
+
+
+def test_scored_records_stay_where_they_are(spark, tmp_path):
+    # Records made up for the test: fields of one to six, with ties in the seconds that score.
+    times = {"m1": [1_500], "m2": [1_000, 1_999], "m3": [1_000, 2_000, 2_500, 3_000], "m4": [-1, 0, 1, 999, 1_000, 9_000],
+             "m5": [1_000, 2_000, 3_000, 3_999, 4_000]}
+    records = store(spark.createDataFrame([(m, time) for m in times for time in times[m]], "map_id string, record_time long"),
+                    f"{tmp_path}/records")
+    scored = scoring.map_points(records, seconds=store(scoring.scoring_seconds(records), f"{tmp_path}/seconds"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    ahead = {(m, time): sum(other // 1000 < time // 1000 for other in times[m]) for m in times for time in times[m]}
+    assert {(row.map_id, row.record_time): row.points for row in scored.collect()} == {
+        key: max(min(len(times[key[0]]), 3) - faster, 0) for key, faster in ahead.items()}
