@@ -100,6 +100,17 @@ def upsert_records(record_feed: DataFrame) -> DataFrame:
     return finish_current(merge_current(usable_records(record_feed)))
 
 
+def upsert_league_records(record_feed: DataFrame, players: DataFrame) -> DataFrame:
+    """The current personal best per (map_id, account_id) of league players.
+
+    Other accounts are left out before the merge. Where there are too many players to send to
+    every task, this sends the rows by account, and the merge and a join with the players
+    find them in place.
+    """
+    accounts = players.select(F.col("player_id").alias("account_id"))
+    return finish_current(merge_current(usable_records(record_feed).join(accounts, "account_id", "left_semi")))
+
+
 def restrict_records(current: DataFrame, players: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current records of league players on catalog maps; each record once.
 
@@ -124,8 +135,8 @@ def project_records(current: DataFrame, catalog: DataFrame, players: DataFrame,
     maps = catalog.select("map_id", "map_name", "campaign", "source", "campaign_pos",
                           "map_pos", map_level(F.col("map_name")).alias("map_level"))
     people = players.select(F.col("player_id").alias("account_id"), "username", "team")
-    joined = (current.join(maps, "map_id", "inner")
-              .join(people, "account_id", "inner"))
+    joined = (current.join(people, "account_id", "inner")
+              .join(maps, "map_id", "inner"))
     cols = [F.col("map_id"), F.col("map_level"), F.col("map_name"),
             F.col("account_id").alias("player_id"), F.col("username"), F.col("team"),
             F.col("set_at").alias("timestamp"), F.col("record_time"),

@@ -59,7 +59,7 @@ class _Prepared:
     @property
     def projected(self) -> DataFrame:
         if self._projected is None:
-            current = rec.upsert_records(self.inputs.record_feed)
+            current = rec.upsert_league_records(self.inputs.record_feed, self.players)
             self._projected = store(rec.project_records(current, self.catalog, self.players),
                                     f"{run_dir(self.spark, 'joined')}/joined_records")
         return self._projected
@@ -75,7 +75,7 @@ class _Prepared:
 def _projected(spark: SparkSession, base: str) -> DataFrame:
     """Projected records for a single pass: current records stay a lazy plan."""
     inputs, players, catalog = _catalog(spark, base)
-    return rec.project_records(rec.upsert_records(inputs.record_feed), catalog, players)
+    return rec.project_records(rec.upsert_league_records(inputs.record_feed, players), catalog, players)
 
 
 # Players -----------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.operators import catalog as cat
 from podium.operators.players import player_data, scan_player_ids
-from podium.operators.records import project_records, upsert_records
+from podium.operators.records import project_records, upsert_league_records, upsert_records
 from podium.operators.scoring import map_points, scoring_seconds
 from podium.operators.standings import campaign_stats
 from podium.operators.stats import map_stats
@@ -78,7 +78,7 @@ def score(inputs: LeagueInputs, players: DataFrame, catalog: DataFrame,
           current: DataFrame | None = None) -> DataFrame:
     """Scored records of league players on catalog maps, with catalog order columns."""
     if current is None:
-        current = upsert_records(inputs.record_feed)
+        current = upsert_league_records(inputs.record_feed, players)
     return map_points(project_records(current, catalog, players))
 
 

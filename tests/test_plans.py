@@ -44,3 +44,27 @@ def test_cross_join_only_for_campaign_grids(spark):
     for job in (jobs.map_points, jobs.map_stats, jobs.upsert_records):
         plan = _plan(job(spark, base))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_records_are_sent_by_account_once(spark):
+    import re
+
+    from podium.operators.records import project_records, upsert_records
+    from podium.operators.scoring import map_points
+    from podium.plans.league import build_catalog, build_players, score
+    from tests.compare import spark_rows
+    from tests.league_fixture import golden_inputs
+    inputs = golden_inputs(spark)
+    players = build_players(inputs)
+    catalog = build_catalog(inputs, players)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        scored = score(inputs, players, catalog)
+        # The merge of a player's records finds them where the players were joined.
+        assert not re.search(r"hashpartitioning\(map_id#\d+, account_id#\d+", _plan(scored))
+    finally:
+        spark.conf.set(limit, before)
+    plain = map_points(project_records(upsert_records(inputs.record_feed), catalog, players))
+    assert sorted(spark_rows(scored)) == sorted(spark_rows(plain))
