@@ -100,15 +100,18 @@ def upsert_records(record_feed: DataFrame) -> DataFrame:
     return finish_current(merge_current(usable_records(record_feed)))
 
 
-def upsert_league_records(record_feed: DataFrame, players: DataFrame) -> DataFrame:
-    """The current personal best per (map_id, account_id) of league players.
+def upsert_league_records(record_feed: DataFrame, players: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """The current personal best per (map_id, account_id) of league players, on the maps of ``catalog`` if given.
 
-    Other accounts are left out before the merge. Where there are too many players to send to
+    Other maps and accounts are left out before the merge. Where there are too many players to send to
     every task, this sends the rows by account, and the merge and a join with the players
     find them in place.
     """
     accounts = players.select(F.col("player_id").alias("account_id"))
-    return finish_current(merge_current(usable_records(record_feed).join(accounts, "account_id", "left_semi")))
+    rows = usable_records(record_feed)
+    if catalog is not None:
+        rows = rows.join(catalog.select("map_id"), "map_id", "left_semi")
+    return finish_current(merge_current(rows.join(accounts, "account_id", "left_semi")))
 
 
 def restrict_records(current: DataFrame, players: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from podium.operators import (duels, form, history, pace, reports, scoring, stan
 from podium.plans.league import build_catalog, build_official, build_players, league_tables
 from podium.session import run_dir
 from podium.sources.store import load_or_build as stored_or_built
-from podium.sources.store import store
+from podium.sources.store import sent_whole, store
 from podium.sources.tables import read_inputs, read_table
 
 _RECORD_COLUMNS = schemas.MAP_RECORDS.names
@@ -39,7 +39,7 @@ def _catalog(spark: SparkSession, base: str):
     inputs = read_inputs(spark, base)
     folder = run_dir(spark, "prepared")
     players = store(build_players(inputs), f"{folder}/player_data")
-    catalog = store(build_catalog(inputs, players), f"{folder}/map_catalog")
+    catalog = sent_whole(store(build_catalog(inputs, players), f"{folder}/map_catalog"))
     return inputs, players, catalog
 
 
@@ -59,7 +59,7 @@ class _Prepared:
     @property
     def projected(self) -> DataFrame:
         if self._projected is None:
-            current = rec.upsert_league_records(self.inputs.record_feed, self.players)
+            current = rec.upsert_league_records(self.inputs.record_feed, self.players, self.catalog)
             self._projected = store(rec.project_records(current, self.catalog, self.players),
                                     f"{run_dir(self.spark, 'joined')}/joined_records")
         return self._projected
@@ -68,14 +68,14 @@ class _Prepared:
     def scored(self) -> DataFrame:
         if self._scored is None:
             seconds = store(scoring.scoring_seconds(self.projected), f"{run_dir(self.spark, 'scored')}/seconds")
-            self._scored = scoring.map_points(self.projected, seconds=seconds)
+            self._scored = scoring.map_points(self.projected, seconds=sent_whole(seconds))
         return self._scored
 
 
 def _projected(spark: SparkSession, base: str) -> DataFrame:
     """Projected records for a single pass: current records stay a lazy plan."""
     inputs, players, catalog = _catalog(spark, base)
-    return rec.project_records(rec.upsert_league_records(inputs.record_feed, players), catalog, players)
+    return rec.project_records(rec.upsert_league_records(inputs.record_feed, players, catalog), catalog, players)
 
 
 # Players -----------------------------------------------------------------

@@ -19,7 +19,7 @@ from podium.operators.records import project_records, upsert_league_records, ups
 from podium.operators.scoring import map_points, scoring_seconds
 from podium.operators.standings import campaign_stats
 from podium.operators.stats import map_stats
-from podium.sources.store import load_or_build, store
+from podium.sources.store import load_or_build, sent_whole, store
 from podium.sources.tables import LeagueInputs
 
 
@@ -78,7 +78,7 @@ def score(inputs: LeagueInputs, players: DataFrame, catalog: DataFrame,
           current: DataFrame | None = None) -> DataFrame:
     """Scored records of league players on catalog maps, with catalog order columns."""
     if current is None:
-        current = upsert_league_records(inputs.record_feed, players)
+        current = upsert_league_records(inputs.record_feed, players, catalog)
     return map_points(project_records(current, catalog, players))
 
 
@@ -96,12 +96,12 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
     players = load_or_build(spark, f"{base}/player_data", lambda: build_players(inputs), force)
     official = load_or_build(spark, f"{base}/official_maps",
                              lambda: build_official(inputs), force)
-    catalog = store(build_catalog(inputs, players, official, options), f"{base}/map_catalog")
+    catalog = sent_whole(store(build_catalog(inputs, players, official, options), f"{base}/map_catalog"))
     current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
     # Scoring reads the joined records twice, so they are joined and stored once.
     joined = store(project_records(current, catalog, players), f"{base}/joined_records")
     seconds = store(scoring_seconds(joined), f"{base}/scoring_seconds")
-    scored = store(map_points(joined, seconds=seconds), f"{base}/map_records")
+    scored = store(map_points(joined, seconds=sent_whole(seconds)), f"{base}/map_records")
     # The published summary follows catalog order; standings are sorted by their keys.
     stats = store(map_stats(scored, catalog).orderBy(*cat.CATALOG_ORDER), f"{base}/map_stats")
     standings = store(campaign_stats(players, catalog, scored), f"{base}/campaign_stats")

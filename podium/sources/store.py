@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_SUCCESS"
+# The most rows of a table, such as one of maps, that is sent whole to every task.
+MOST_SENT = 2_000_000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -34,10 +37,19 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace whatever is at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_whole(table: DataFrame) -> DataFrame:
+    """A stored or cached table of few rows, marked to be sent to the records it is joined with.
+
+    A league has far fewer maps than records. Past Spark's own size limit for a broadcast, the
+    records would otherwise be sent to meet the maps. Above ``MOST_SENT`` rows Spark decides.
+    """
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                   force: bool = False) -> DataFrame:
     """Reuse the table stored at ``path``; build and store it when missing or forced.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from podium.operators import stats
 from podium.plans import jobs
 from tests.conftest import data_dir
@@ -47,8 +49,6 @@ def test_cross_join_only_for_campaign_grids(spark):
 
 
 def test_records_are_sent_by_account_once(spark):
-    import re
-
     from podium.operators.records import project_records, upsert_records
     from podium.operators.scoring import map_points
     from podium.plans.league import build_catalog, build_players, score
@@ -68,3 +68,13 @@ def test_records_are_sent_by_account_once(spark):
         spark.conf.set(limit, before)
     plain = map_points(project_records(upsert_records(inputs.record_feed), catalog, players))
     assert sorted(spark_rows(scored)) == sorted(spark_rows(plain))
+
+
+def test_records_are_not_sent_to_maps(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert "hashpartitioning" not in _plan(jobs.map_points(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(limit, before)
