@@ -343,7 +343,8 @@ def join_grid_points(spark: SparkSession, base: str) -> DataFrame:
 
 def overall_standings(spark: SparkSession, base: str) -> DataFrame:
     """The league table over all campaigns: players, teams and the league's total."""
-    return standings.overall_standings(store(join_grid_points(spark, base), f"{run_dir(spark, 'overall')}/grid"))
+    totals = store(standings.overall_totals(join_grid_points(spark, base)), f"{run_dir(spark, 'overall')}/totals")
+    return standings.overall_standings(totals)
 
 
 def team_campaign_points(spark: SparkSession, base: str) -> DataFrame:

@@ -78,3 +78,8 @@ def test_records_are_not_sent_to_maps(spark):
         assert "hashpartitioning" not in _plan(jobs.map_points(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set(limit, before)
+
+
+def test_grid_is_made_where_it_is_written(spark):
+    plan = _plan(jobs.join_grid_points(spark, data_dir("sf0.001")))
+    assert "NestedLoopJoin" in plan and "hashpartitioning" not in plan.split("NestedLoopJoin")[0]
