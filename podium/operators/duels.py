@@ -17,8 +17,10 @@ RESULTS = ("wins", "draws", "losses")
 
 
 def team_entries(records: DataFrame, players: DataFrame) -> DataFrame:
-    """Each record once for every team of its player: map_id, account_id, team and second."""
-    teams = players.where("team is not null").select(F.col("player_id").alias("account_id"), "team").distinct()
+    """Each record once for every team of its player: map_id, account_id, second, team and whether there are more."""
+    teams = (players.where("team is not null").groupBy(F.col("player_id").alias("account_id"))
+             .agg(F.collect_set("team").alias("teams"))
+             .select("account_id", F.explode("teams").alias("team"), (F.size("teams") > 1).alias("shared")))
     return (records.select("map_id", "account_id", floor_div(F.col("record_time"), BUCKET_MS).alias("second"))
             .join(teams, "account_id"))
 
@@ -40,7 +42,7 @@ def _map_duels(entries: DataFrame) -> DataFrame:
         "map_id", "team", "rival", *[(F.col(side) * F.col("rivals")).alias(result)
                                      for side, result in zip(("before", "level", "after"), RESULTS)])
     # A player of both teams was counted as a draw against themselves.
-    own = entries.select("map_id", "account_id", "team")
+    own = entries.where("shared").select("map_id", "account_id", "team")
     both = (own.join(own.withColumnRenamed("team", "rival"), ["map_id", "account_id"]).where("team <> rival")
             .selectExpr("map_id", "team", "rival", "0L as wins", "-1L as draws", "0L as losses"))
     return duels.union(both).groupBy("map_id", "team", "rival").agg(*[F.sum(name).alias(name) for name in RESULTS])

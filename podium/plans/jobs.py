@@ -365,7 +365,8 @@ def team_form(spark: SparkSession, base: str) -> DataFrame:
 def team_duels(spark: SparkSession, base: str) -> DataFrame:
     """How often each team was faster, level or slower than each other, per campaign."""
     inputs, players, catalog = _catalog(spark, base)
-    records = rec.restrict_records(rec.upsert_records(inputs.record_feed), players, catalog)
+    current = rec.upsert_league_records(inputs.record_feed, players, catalog)
+    records = rec.restrict_records(current, players, catalog)
     entries = store(duels.team_entries(records, players), f"{run_dir(spark, 'team_duels')}/entries")
     return duels.team_duels(entries, catalog)
 
