@@ -101,20 +101,12 @@ def leaderboard_order(key: str = "map_id") -> list:
 def sort_leaderboard(scored: DataFrame) -> DataFrame:
     """Each row's 1-based place on its map in exact leaderboard order.
 
-    The place is the number of the map's rows with a smaller time plus the
-    row's place among rows with exactly its time. The first part is a running
-    count over per-(map, time) counts; only rows tied to the millisecond are
-    ordered together in one task.
+    The place is the number of the map's rows in earlier seconds plus the row's
+    place in its second. The first part is a running count over the few seconds
+    of a map; only the rows of one second are ordered together in one task.
     """
-    per_time = (scored.groupBy("map_id", "record_time")
-                .agg(F.count(F.lit(1)).alias("same_time")))
-    before = F.sum("same_time").over(
-        Window.partitionBy("map_id").orderBy("record_time")
-        .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_time.select("map_id", "record_time",
-                              F.coalesce(before, F.lit(0)).alias("faster"))
-    tie = Window.partitionBy("map_id", "record_time").orderBy(*leaderboard_order()[2:])
-    placed = (scored.join(offsets, ["map_id", "record_time"], "inner")
-              .withColumn("position", F.col("faster") + F.row_number().over(tie)))
+    within = Window.partitionBy("map_id", "second").orderBy(*leaderboard_order()[1:])
+    placed = (_with_seconds(scored, BUCKET_MS)
+              .withColumn("position", F.col("ahead") + F.row_number().over(within)))
     return placed.select("map_id", "player_id", "username", "campaign", "record_time",
                          "points", F.col("position").cast("long"))

@@ -83,3 +83,8 @@ def test_records_are_not_sent_to_maps(spark):
 def test_grid_is_made_where_it_is_written(spark):
     plan = _plan(jobs.join_grid_points(spark, data_dir("sf0.001")))
     assert "NestedLoopJoin" in plan and "hashpartitioning" not in plan.split("NestedLoopJoin")[0]
+
+
+def test_leaderboard_sends_records_by_second_once(spark):
+    plan = _plan(jobs.sort_leaderboard(spark, data_dir("sf0.001")))
+    assert "row_number()" in plan and not re.search(r"hashpartitioning\(map_id#\d+, record_time", plan)
