@@ -116,14 +116,14 @@ def _shortened(name: F.Column) -> F.Column:
     length = F.length(name)
 
     def without(first, second):
-        return F.xxhash64(F.concat(F.substring(name, F.lit(1), first - 1),
-                                   F.substring(name, first + 1, second - first - 1),
-                                   F.substring(name, second + 1, length)))
+        return F.hash(F.concat(F.substring(name, F.lit(1), first - 1),
+                               F.substring(name, first + 1, second - first - 1),
+                               F.substring(name, second + 1, length)))
 
     # A first place of 0 takes out the second one only.
     shorter = F.flatten(F.transform(F.sequence(F.lit(0), length - 1), lambda first: F.transform(
         F.sequence(first + 1, length), lambda second: without(first, second))))
-    itself = F.array(F.xxhash64(name))
+    itself = F.array(F.hash(name))
     return F.when(length == 0, itself).otherwise(F.array_distinct(F.concat(itself, shorter)))
 
 
@@ -133,17 +133,24 @@ def likely_spellings(roster: DataFrame, player_ids: DataFrame) -> DataFrame:
     Names are compared without surrounding white space and in lower case. ``edits``, at most
     2, counts characters to insert, delete or replace. ``on_roster`` marks names that the roster
     also has, which probably mean somebody else. A name without a near one has no row.
+
+    Every looked-up name is sent once for each of its many shortened forms, so only hashes are
+    sent. The few names that they lead to are then read and compared.
     """
-    def keyed(names: DataFrame, name: str, key: str) -> DataFrame:
-        return (names.withColumn(key, trimmed_lower(F.col(name)))
-                .withColumn("shortened", F.explode(_shortened(F.col(key)))))
+    def keyed(names: DataFrame, name: str, *kept: str | F.Column) -> DataFrame:
+        # The trimmed name is a column, so that it is worked out once and not for each form.
+        return (names.withColumn("key", trimmed_lower(F.col(name)))
+                .select(*kept, F.explode(_shortened(F.col("key"))).alias("shortened")))
 
     listed = roster.where("username is not null").select("username").distinct()
     known = player_ids.select("username").distinct()
-    meant = (keyed(listed.join(known, "username", "left_anti"), "username", "written")
-             .join(keyed(known.withColumnRenamed("username", "likely_name"), "likely_name", "meant"), "shortened")
-             .withColumn("edits", F.levenshtein("written", "meant", MOST_EDITS)).where("edits >= 0")
-             .select("username", "likely_name", "edits").distinct())
+    near = (keyed(listed.join(known, "username", "left_anti"), "username", "username")
+            .join(keyed(known, "username", F.hash("username").alias("name_hash")), "shortened")
+            .select("username", "name_hash").distinct())
+    edits = F.levenshtein(trimmed_lower(F.col("username")), trimmed_lower(F.col("likely_name")), MOST_EDITS)
+    meant = (near.join(known.select(F.col("username").alias("likely_name"), F.hash("username").alias("name_hash")),
+                       "name_hash")
+             .select("username", "likely_name", edits.alias("edits")).where("edits >= 0"))
     return (meant.join(listed.select(F.col("username").alias("likely_name"), F.lit(True).alias("listed")),
                        "likely_name", "left")
             .select("username", "likely_name", "edits", F.coalesce("listed", F.lit(False)).alias("on_roster")))

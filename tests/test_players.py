@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from podium.operators import players as pl
 
@@ -95,3 +96,11 @@ def test_likely_spellings_match_brute_force(spark):
     assert len(expected) > 100
     rows = list(map(tuple, found.collect()))
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_names_are_not_sent_with_their_shortened_forms(spark):
+    # Names made up for the test.
+    roster = spark.createDataFrame([("Racer1", "t")], "username string, team string")
+    known = spark.createDataFrame([("Racer2", "1")], "username string, player_id string")
+    plan = pl.likely_spellings(roster, known)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\[hash\(username#\d+, 42\) AS name_hash#\d+, shortened#\d+\]", plan)
