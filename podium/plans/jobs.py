@@ -357,9 +357,11 @@ def team_campaign_points(spark: SparkSession, base: str) -> DataFrame:
 def team_form(spark: SparkSession, base: str) -> DataFrame:
     """Each team's points per campaign at the end of every week with new records."""
     inputs, players, catalog = _catalog(spark, base)
-    weekly = store(form.weekly_seconds(inputs.record_feed, players, catalog),
-                   f"{run_dir(spark, 'team_form')}/weekly_seconds")
-    return form.team_form(weekly, players, catalog)
+    folder = run_dir(spark, "team_form")
+    maps = sent_whole(store(rec.numbered_maps(catalog), f"{folder}/maps"))
+    weekly = store(form.weekly_seconds(inputs.record_feed, players, catalog, maps), f"{folder}/weekly_seconds")
+    worth = sent_whole(store(form.second_points(weekly, catalog, maps), f"{folder}/second_points"))
+    return form.team_form(weekly, players, catalog, maps, worth)
 
 
 def team_duels(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from podium.operators import records as rec
-from podium.operators.form import team_form, weekly_seconds
+from podium.operators.form import second_points, team_form, weekly_seconds
 from podium.operators.scoring import map_points
 from podium.operators.standings import team_campaign_points
 from podium.plans.league import build_catalog, build_players
@@ -57,3 +57,14 @@ def test_team_form_matches_scoring_every_week(spark):
                 before[campaign, team] = points
     assert sorted(form) == sorted(expected)
     assert any(row[4] < 0 for row in form)
+
+
+def test_rows_made_for_every_week_are_not_sent(spark):
+    inputs = golden_inputs(spark)
+    players = build_players(inputs).cache()
+    catalog = build_catalog(inputs, players).cache()
+    weekly = weekly_seconds(inputs.record_feed, players, catalog)
+    plan = second_points(weekly, catalog)._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the last step first.
+    made = plan.index("Generate explode(weeks")
+    assert "Window" in plan[:made] and "Exchange" not in plan[:made]
