@@ -24,6 +24,10 @@ from podium.sources.store import sent_whole, store
 from podium.sources.tables import read_inputs, read_table
 
 _RECORD_COLUMNS = schemas.MAP_RECORDS.names
+# What the queries need of the joined records: all, the map summary's, and those of player totals.
+_JOINED = [*rec.RECORD_COLUMNS, *cat.CATALOG_ORDER]
+_SUMMARY = [name for name in _JOINED if name not in ("map_level", "timestamp")]
+_TOTALS = ["map_id", "username", "record_time", "campaign"]
 
 
 def _players(spark: SparkSession, base: str) -> DataFrame:
@@ -48,10 +52,12 @@ class _Prepared:
 
     Scoring reads the joined records twice, so the joins run once. The scored records are the
     joined ones with a column worked out from a short table, so they are not stored again.
+    Only the given ``columns`` are joined and stored.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, columns: list[str] = _JOINED):
         self.spark = spark
+        self.columns = columns
         self.inputs, self.players, self.catalog = _catalog(spark, base)
         self._projected = None
         self._scored = None
@@ -59,9 +65,10 @@ class _Prepared:
     @property
     def projected(self) -> DataFrame:
         if self._projected is None:
-            current = rec.upsert_league_records(self.inputs.record_feed, self.players, self.catalog)
-            self._projected = store(rec.project_records(current, self.catalog, self.players),
-                                    f"{run_dir(self.spark, 'joined')}/joined_records")
+            folder = run_dir(self.spark, "joined")
+            maps = sent_whole(store(rec.numbered_maps(self.catalog), f"{folder}/maps"))
+            self._projected = store(rec.league_records(self.inputs.record_feed, self.players, self.catalog, maps,
+                                                       self.columns), f"{folder}/joined_records")
         return self._projected
 
     @property

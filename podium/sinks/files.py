@@ -25,9 +25,9 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
+def sink_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Replace the folder ``path`` with ``df`` as headed CSV, no index column."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,9 +46,9 @@ def run_label(run_time: dt.datetime) -> str:
 
 
 def sink_snapshot(tables: dict[str, DataFrame], root: str, label: str) -> None:
-    """Write each table as CSV under ``<root>/<table>/run=<label>``; earlier runs stay."""
+    """Write each table as gzipped CSV under ``<root>/<table>/run=<label>``; earlier runs stay."""
     for name, df in tables.items():
-        sink_csv(df, f"{root.rstrip('/')}/{name}/run={label}")
+        sink_csv(df, f"{root.rstrip('/')}/{name}/run={label}", compression="gzip")
 
 
 def read_snapshots(spark: SparkSession, root: str,

@@ -150,3 +150,15 @@ def test_options_of_one_run_do_not_reach_the_next(spark, tmp_path):
     assert "Training" not in {r.campaign for r in first.map_catalog.collect()}
     second = league_tables(spark, inputs, str(tmp_path))
     assert "Training" in {r.campaign for r in second.map_catalog.collect()}
+
+
+def test_snapshots_are_compressed_and_read_beside_plain_ones(spark):
+    root = _fresh()
+    # Made-up texts with a line break, a comma and quotes.
+    df = spark.createDataFrame([("a\nb",), ('c, "d"',)], "x string")
+    files.sink_csv(df, f"{root}/t/run=2026-01-01-00-00-00")
+    files.sink_snapshot({"t": df}, root, "2026-01-02-00-00-00")
+    names = [n for n in os.listdir(f"{root}/t/run=2026-01-02-00-00-00") if n.startswith("part-")]
+    assert names and all(n.endswith(".csv.gz") for n in names)
+    read = files.read_snapshots(spark, root, {"t": df.schema})["t"]
+    assert sorted(r.x for r in read.collect()) == sorted(['a\nb', 'c, "d"'] * 2)

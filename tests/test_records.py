@@ -7,9 +7,16 @@ import random
 import tempfile
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from podium.operators import records as rec
+from podium.plans import jobs
+from podium.plans.league import build_catalog, build_players
 from podium.sinks.current import CurrentRecords
+from podium.sources.store import store
 from tests.compare import spark_rows
+from tests.league_fixture import golden_inputs
 
 FEED = ("batch_id bigint, fetched_at timestamp, mapId string, accountId string, "
         "timestamp string, recordScore struct<time:bigint,score:bigint,respawnCount:int>, "
@@ -128,3 +135,43 @@ def test_check_medals_matches_brute_force(spark):
             expected.append((map_id, account, time, medal, earned, status))
     assert got == sorted(expected)
     assert {row[-1] for row in got} == {"no_medal", "below", "above"}
+
+
+def test_short_ids_differ_and_read_back(spark):
+    # Made-up ids: a uuid, the same in capitals and without dashes, its 16 bytes as text, short ones.
+    uuid = "61626364-6566-6768-696a-6b6c6d6e6f70"
+    ids = [uuid, uuid.upper(), uuid.replace("-", ""), "abcdefghijklmnop", "p1", "", "\u00e9 1"]
+    keys = spark.createDataFrame([(i,) for i in ids], "id string").select("id", rec.short_id("id").alias("key"))
+    rows = keys.select("id", "key", rec.long_id("key").alias("again")).collect()
+    assert [r.again for r in rows] == ids and len({bytes(r.key) for r in rows}) == len(ids)
+    assert len(rows[0].key) == 16
+
+
+def _league(spark):
+    inputs = golden_inputs(spark)
+    players = build_players(inputs)
+    second_team = players.where("username = 'ana'").withColumn("team", F.lit("blue"))
+    players = players.union(second_team).cache()
+    catalog = build_catalog(inputs, players).cache()
+    return inputs.record_feed, players, catalog, rec.numbered_maps(catalog).cache()
+
+
+@pytest.mark.parametrize("columns", [jobs._TOTALS, jobs._SUMMARY, jobs._JOINED, ["map_id", "player_id", "record_time"]])
+def test_league_records_send_only_what_is_asked_for(spark, columns):
+    feed, players, catalog, maps = _league(spark)
+    records = rec.league_records(feed, players, catalog, maps, columns)
+    expected = rec.project_records(rec.upsert_records(feed), catalog, players).select(*columns)
+    assert sorted(spark_rows(records), key=repr) == sorted(spark_rows(expected), key=repr)
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert ("no_text" in plan) == ("timestamp" in columns)
+    assert ("no_medal" in plan) == ("record_medal" in columns)
+
+
+def test_current_records_meet_their_players_in_place(spark, tmp_path):
+    feed, players, catalog, _ = _league(spark)
+    current = store(rec.current_with_players(feed, players), f"{tmp_path}/current")
+    expected = rec.upsert_records(feed)
+    assert sorted(spark_rows(current.drop("players")), key=repr) == sorted(spark_rows(expected), key=repr)
+    joined = rec.project_records(current, catalog, None)
+    plain = rec.project_records(expected, catalog, players)
+    assert sorted(spark_rows(joined), key=repr) == sorted(spark_rows(plain), key=repr)
