@@ -343,7 +343,7 @@ def player_campaign_points(spark: SparkSession, base: str) -> DataFrame:
 
 def join_grid_points(spark: SparkSession, base: str) -> DataFrame:
     """Every player of every team in every campaign with a point total."""
-    p = _Prepared(spark, base)
+    p = _Prepared(spark, base, _TOTALS)
     players, catalog, scored = p.players, p.catalog, p.scored
     return standings.join_grid_points(players, catalog, scored)
 
