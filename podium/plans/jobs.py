@@ -269,7 +269,7 @@ def sort_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 def points_in_reach(spark: SparkSession, base: str) -> DataFrame:
     """For each player and map with more points to earn, the time that would earn them."""
-    return targets.points_in_reach(_Prepared(spark, base).scored)
+    return targets.points_in_reach(_Prepared(spark, base, ["map_id", "player_id", "record_time"]).scored)
 
 
 def record_history(spark: SparkSession, base: str) -> DataFrame:
