@@ -311,7 +311,7 @@ def map_runner_up(spark: SparkSession, base: str) -> DataFrame:
 
 def map_stats(spark: SparkSession, base: str) -> DataFrame:
     """The published map summary, one row per catalog row."""
-    p = _Prepared(spark, base)
+    p = _Prepared(spark, base, _SUMMARY)
     catalog, scored = p.catalog, p.scored
     return stats.map_stats(scored, catalog).select(*schemas.MAP_STATS.names)
 
