@@ -338,7 +338,7 @@ def cross_roster_campaigns(spark: SparkSession, base: str) -> DataFrame:
 
 def player_campaign_points(spark: SparkSession, base: str) -> DataFrame:
     """Each player's points per campaign."""
-    return standings.player_campaign_points(_Prepared(spark, base).scored)
+    return standings.player_campaign_points(_Prepared(spark, base, _TOTALS).scored)
 
 
 def join_grid_points(spark: SparkSession, base: str) -> DataFrame:
