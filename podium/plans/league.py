@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.operators import catalog as cat
 from podium.operators.players import player_data, scan_player_ids
-from podium.operators.records import project_records, upsert_league_records, upsert_records
+from podium.operators.records import current_with_players, project_records, upsert_league_records
 from podium.operators.scoring import map_points, scoring_seconds
 from podium.operators.standings import campaign_stats
 from podium.operators.stats import map_stats
@@ -97,9 +97,9 @@ def league_tables(spark: SparkSession, inputs: LeagueInputs, store_dir: str,
     official = load_or_build(spark, f"{base}/official_maps",
                              lambda: build_official(inputs), force)
     catalog = sent_whole(store(build_catalog(inputs, players, official, options), f"{base}/map_catalog"))
-    current = store(upsert_records(inputs.record_feed), f"{base}/current_records")
+    current = store(current_with_players(inputs.record_feed, players), f"{base}/current_records")
     # Scoring reads the joined records twice, so they are joined and stored once.
-    joined = store(project_records(current, catalog, players), f"{base}/joined_records")
+    joined = store(project_records(current, catalog, None), f"{base}/joined_records")
     seconds = store(scoring_seconds(joined), f"{base}/scoring_seconds")
     scored = store(map_points(joined, seconds=sent_whole(seconds)), f"{base}/map_records")
     # The published summary follows catalog order; standings are sorted by their keys.
